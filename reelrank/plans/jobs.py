@@ -395,3 +395,196 @@ def rental_validation_report(spark, base):
     shop = Shop(spark, base)
     t = shop.tables
     return rent.validation_report(t.rental, t.inventory, t.patron, shop.titles.select("film_id"))
+
+
+# -------------------------------------------------------- storage and loads
+
+def _store(spark, store):
+    from reelrank.sources.store import default_store
+    return store or default_store(spark)
+
+
+def artifact_materialize(spark, base, store: str | None = None):
+    """Store profiles, features and neighbours once; reuse them while inputs and
+    parameters are unchanged. Returns one row per artifact with its key, path,
+    row count and whether the stored copy was reused."""
+    from reelrank.sources.store import materialize
+    from reelrank.sources.tables import table_path
+
+    store = _store(spark, store)
+    shop = Shop(spark, base)
+    rental_inputs = [table_path(base, t) for t in
+                     ("rental", "inventory", "film_category", "category", "patron")]
+    catalogue_inputs = [table_path(base, t) for t in ("film_list", "actor")]
+    params = {"k": shop.k, "top": shop.top, "weights": shop.weights.key()}
+    plans = [
+        ("customer_profiles", rental_inputs, lambda: shop.profiles),
+        ("film_features", catalogue_inputs, lambda: shop.content_features),
+        ("film_neighbours", catalogue_inputs, lambda: shop.neighbours("content")),
+        ("film_neighbours_as_written", catalogue_inputs, lambda: shop.neighbours("as_written")),
+    ]
+    rows, seen = [], {}
+    for name, inputs, build in plans:
+        table, key, reused = materialize(spark, store, name, inputs, params, build, seen)
+        rows.append((name, key, f"{store}/{name}/v={key}", table.count(), reused))
+    return spark.createDataFrame(
+        rows, "artifact string, version_key string, path string, row_count bigint, reused boolean")
+
+
+def recommendations_csv_export(spark, base, folder: str | None = None):
+    """Write every customer's recommendations as CSV (FID, title, category, CID)
+    and return the file as read back."""
+    from reelrank.sources.export import export_csv, read_export
+
+    folder = folder or f"{_store(spark, None)}/recommendations_csv"
+    shop = Shop(spark, base)
+    version = export_csv(rec.as_export(shop.recommendations("content", shop.renters())), folder)
+    return read_export(spark, folder, version)
+
+
+def source_snapshot_load(spark, base, snapshot_folder: str | None = None, version: str | None = None):
+    """Copy the seven tables with their declared schemas into a versioned
+    snapshot; one row per table with the rows read."""
+    import datetime
+
+    from reelrank.sources.snapshot import load_snapshot, read_files
+
+    snapshot_folder = snapshot_folder or f"{_store(spark, None)}/snapshots"
+    version = version or datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return load_snapshot(spark, lambda name: read_files(spark, base, name), snapshot_folder, version)
+
+
+# The default statement of the SQL source job: rentals per category in a year.
+DEFAULT_SELECT = """
+SELECT c.name AS category, count(*) AS rentals
+FROM rental r
+JOIN inventory i ON i.inventory_id = r.inventory_id
+JOIN film_category fc ON fc.film_id = i.film_id
+JOIN category c ON c.category_id = fc.category_id
+WHERE year(r.rental_date) = :year
+GROUP BY c.name
+"""
+
+
+def sql_source(spark, base, query: str = DEFAULT_SELECT, args: dict | None = None):
+    """Run a caller's SELECT over the shop tables with bound parameters."""
+    from reelrank.sources.sql import run_select
+
+    return run_select(spark, base, query, args if args is not None else {"year": 2024})
+
+
+def rental_feed_ingest(spark, base, store: str | None = None):
+    """Validate the raw feed and write the state of every valid rental; invalid
+    rentals go to a quarantine table with their reason."""
+    from reelrank.sources.snapshot import read_files
+    from reelrank.sources.store import VersionedTable
+
+    store = _store(spark, store)
+    rental = read_files(spark, base, "rental")
+    t = Shop(spark, base).tables
+    valid, quarantine = rent.validate_rentals(rental, t.inventory, t.patron)
+    VersionedTable(spark, f"{store}/rental_quarantine").commit(quarantine, 1)
+    return VersionedTable(spark, f"{store}/rental_state").commit(valid, 1)
+
+
+def rental_state_upsert(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF, store: str | None = None):
+    """Merge the records at or after ``cutoff`` into the state built from the
+    earlier ones, by rental id; returns the merged state with each row's change."""
+    from reelrank.operators.state import merge_rental_state
+    from reelrank.sources.store import VersionedTable
+
+    store = _store(spark, store)
+    rental = Shop(spark, base).tables.rental
+    table = VersionedTable(spark, f"{store}/rental_state_upsert/{cutoff:%Y%m%dT%H%M%S}")
+    existing = table.read(at_most=1)
+    if existing is None:
+        existing = table.commit(
+            rent.latest_rentals(rental.where(F.col("last_update") < F.lit(cutoff))), 1)
+    batch = rental.where(F.col("last_update") >= F.lit(cutoff))
+    merged = merge_rental_state(existing, batch)
+    stored = table.commit(merged, 2)
+    return stored
+
+
+def recommendations_incremental_merge(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                                      store: str | None = None):
+    """Refresh stored recommendations only for customers whose rentals changed
+    at or after ``cutoff``; other customers keep their stored rows."""
+    from reelrank.operators.state import rentals_of, replace_customers, touched_customers
+    from reelrank.sources.store import VersionedTable
+
+    store = _store(spark, store)
+    shop = Shop(spark, base)
+    rental = shop.tables.rental
+    earlier = rental.where(F.col("last_update") < F.lit(cutoff))
+    batch = rental.where(F.col("last_update") >= F.lit(cutoff))
+    table = VersionedTable(spark, f"{store}/recommendations_incremental/{cutoff:%Y%m%dT%H%M%S}")
+    stored = table.read(at_most=1)
+    if stored is None:
+        before = shop.with_rental(earlier)
+        stored = table.commit(before.recommendations("content", before.renters()), 1)
+    touched = touched_customers(rent.latest_rentals(earlier), batch).cache()
+    mine = shop.with_rental(rentals_of(rental, touched))
+    fresh = mine.recommendations("content", touched)
+    return table.commit(replace_customers(stored, fresh, touched), 2)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream(spark, base, outputs, name, source=None, store=None, files_per_batch=None):
+    import uuid
+
+    from reelrank.streaming import rentals as streams
+
+    source = source or f"{base.rstrip('/')}/rental*.parquet"
+    store = store or f"{_store(spark, None)}/streams/{name}-{uuid.uuid4().hex[:8]}"
+    return streams.run(spark, base, source, store, outputs, files_per_batch)
+
+
+def rental_stream_ingest(spark, base, source=None, store=None, files_per_batch=None):
+    """Stream the feed into the valid rental state table, quarantining bad rentals."""
+    from reelrank.streaming import rentals as streams
+
+    out = _stream(spark, base, [streams.valid_state_output(), streams.quarantine_output()],
+                  "rental_stream_ingest", source, store, files_per_batch)
+    return out["rental_state"]
+
+
+def profile_stream_update(spark, base, source=None, store=None, files_per_batch=None):
+    """Keep customer profiles current as rentals stream in."""
+    from reelrank.streaming import rentals as streams
+
+    return _stream(spark, base, [streams.profiles_output()], "profile_stream_update",
+                   source, store, files_per_batch)["customer_profiles"]
+
+
+def seed_stream_update(spark, base, source=None, store=None, files_per_batch=None):
+    """Keep every customer's seed film current as rentals stream in."""
+    from reelrank.streaming import rentals as streams
+
+    return _stream(spark, base, [streams.seeds_output()], "seed_stream_update",
+                   source, store, files_per_batch)["customer_seeds"]
+
+
+def recommendation_stream_refresh(spark, base, source=None, store=None, files_per_batch=None):
+    """Replace a customer's recommendations whenever streamed rentals change them."""
+    from reelrank.sources.store import materialize
+    from reelrank.sources.tables import table_path
+    from reelrank.streaming import rentals as streams
+
+    shop = Shop(spark, base)
+    neighbours, _, _ = materialize(
+        spark, _store(spark, store and f"{store}/artifacts"), "film_neighbours",
+        [table_path(base, "film_list"), table_path(base, "actor")],
+        {"k": shop.k, "top": shop.top, "weights": shop.weights.key()},
+        lambda: shop.neighbours("content"))
+    return _stream(spark, base, [streams.recommendations_output(neighbours)],
+                   "recommendation_stream_refresh", source, store, files_per_batch)["recommendations"]
+
+
+def daily_category_rentals_stream(spark, base, source=None, store=None, files_per_batch=None):
+    """Rentals per day and category from the stream, late rows included."""
+    from reelrank.streaming import rentals as streams
+
+    return _stream(spark, base, [streams.daily_category_output()], "daily_category_rentals_stream",
+                   source, store, files_per_batch)["daily_category_rentals"]
