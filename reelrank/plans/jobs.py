@@ -588,3 +588,95 @@ def daily_category_rentals_stream(spark, base, source=None, store=None, files_pe
 
     return _stream(spark, base, [streams.daily_category_output()], "daily_category_rentals_stream",
                    source, store, files_per_batch)["daily_category_rentals"]
+
+
+# -------------------------------------------------------------------- graph
+
+def _neighbour_graph(shop: Shop):
+    vertices = shop.titles.select(F.col("film_id").alias("id"))
+    edges = shop.neighbours("content").select(
+        F.col("film_id").alias("src"), F.col("similar_film_id").alias("dst"))
+    return vertices, edges
+
+
+def neighbour_graph_components(spark, base):
+    """Connected clusters of the content neighbour graph."""
+    from reelrank.operators.graph import connected_components
+
+    vertices, edges = _neighbour_graph(Shop(spark, base))
+    return connected_components(vertices, edges).select(
+        F.col("id").alias("film_id"), "component_id", "component_size")
+
+
+def neighbour_graph_pagerank(spark, base):
+    """PageRank of films in the content neighbour graph."""
+    from reelrank.operators.graph import pagerank
+
+    shop = Shop(spark, base)
+    vertices, edges = _neighbour_graph(shop)
+    edges = edges.checkpoint()
+    return pagerank(vertices, edges).select(F.col("id").alias("film_id"), "score")
+
+
+# ------------------------------------------------------------------ learning
+
+def rental_factor_recommendations(spark, base, k: int = 5):
+    """Per customer, films ranked by implicit-feedback latent factors (ALS)."""
+    from reelrank.operators.learn import factor_recommendations, rental_factors
+
+    shop = Shop(spark, base)
+    model, _ = rental_factors(rent.rentals_with_films(shop.rental, shop.tables.inventory))
+    recs = factor_recommendations(model, k)
+    return recs.join(shop.titles, "film_id", "left").select(
+        "customer_id", "rank", "film_id", "title", "category", "score")
+
+
+def customer_category_clusters(spark, base, k: int = 6):
+    """Customer segments by k-means over their category shares."""
+    from reelrank.operators.learn import category_names, category_shares, customer_segments
+
+    shop = Shop(spark, base)
+    t = shop.tables
+    names = category_names(t.category)
+    rows = reports._rental_category_rows(shop.rental, t.inventory, t.film_category, t.category)
+    return customer_segments(category_shares(rows, names), names, k)
+
+
+def next_category_prediction(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                             train_cutoff: dt.datetime = dt.datetime(2025, 1, 1)):
+    """Predict each customer's next rental category from the history before ``cutoff``."""
+    from reelrank.operators.learn import category_names, next_category_model
+
+    shop = Shop(spark, base)
+    t = shop.tables
+    names = category_names(t.category)
+    rows = reports._rental_category_rows(shop.rental, t.inventory, t.film_category, t.category)
+    rows = rows.where(F.col("customer_id").isNotNull())
+    return next_category_model(rows, names, train_cutoff, cutoff)
+
+
+def blend_weight_fit(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF):
+    """Fit the four blend weights so that scores from each customer's seed before
+    ``cutoff`` predict the films they rent after it."""
+    from reelrank.operators.learn import fit_blend_weights
+
+    shop = Shop(spark, base)
+    state = rent.latest_rentals(shop.rental)
+    before = shop.with_rental(state.where(F.col("rental_date") < F.lit(cutoff)))
+    after = rent.rentals_with_films(state.where(F.col("rental_date") >= F.lit(cutoff)),
+                                    shop.tables.inventory).where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "film_id").distinct().withColumn("label", F.lit(1.0))
+    feats = shop.content_features
+    candidates = nb.content_candidates(feats, shop.k, shop.weights)
+    pairs = before.seeds.select("customer_id", F.col("seed_film_id").alias("film_id")).join(
+        candidates, "film_id")
+    scored = nb.score_pairs(candidates, feats, "content", shop.weights, with_terms=True)
+    examples = pairs.join(scored, ["film_id", "other_film_id"]).select(
+        "customer_id", F.col("other_film_id").alias("rented_film"), *nb_terms()).join(
+        after.withColumnRenamed("film_id", "rented_film"), ["customer_id", "rented_film"], "left"
+    ).withColumn("label", F.coalesce("label", F.lit(0.0)))
+    return fit_blend_weights(examples)
+
+
+def nb_terms():
+    return ["category_score", "actor_score", "price_score", "length_score"]
