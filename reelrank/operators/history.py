@@ -6,7 +6,7 @@ is one of the customer's top categories; recommendations start from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.rentals import rentals_with_films
@@ -37,14 +37,15 @@ def favourite_rentals(history: DataFrame, profiles: DataFrame) -> DataFrame:
 def customer_seeds(favourites: DataFrame) -> DataFrame:
     """Per customer, the favourite rental with the latest date, ties to the smaller film.
 
-    ``row_number() == 1`` is planned with a partial group limit before the
-    shuffle, so even a customer holding a large share of all rentals sends at
-    most one row per map task.
+    A ``max_by`` aggregate ordered by (rental_date, -film_id): map tasks
+    combine first, so even a customer holding a large share of all rentals
+    sends at most one row per map task.
     """
-    w = Window.partitionBy("customer_id").orderBy(F.col("rental_date").desc(), F.col("film_id").asc())
+    pick = F.struct("film_id", "title", "category", "rental_date")
+    order = F.struct(F.col("rental_date"), F.negative(F.col("film_id")))
     return (
-        favourites.withColumn("_pick", F.row_number().over(w))
-        .where(F.col("_pick") == 1)
-        .select("customer_id", F.col("film_id").alias("seed_film_id"), "title", "category",
-                "rental_date")
+        favourites.groupBy("customer_id")
+        .agg(F.max_by(pick, order).alias("_s"))
+        .select("customer_id", F.col("_s.film_id").alias("seed_film_id"), F.col("_s.title").alias("title"),
+                F.col("_s.category").alias("category"), F.col("_s.rental_date").alias("rental_date"))
     )

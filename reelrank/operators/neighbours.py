@@ -149,8 +149,11 @@ def attribute_top(films: DataFrame, m: int, weights: Weights) -> DataFrame:
 
 
 def content_candidates(features: DataFrame, k: int = 5,
-                       weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Candidate pairs ``film_id, other_film_id`` that contain every film's top ``k``."""
+                       weights: Weights = DEFAULT_WEIGHTS, include_cast: bool = True) -> DataFrame:
+    """Candidate pairs ``film_id, other_film_id`` that contain every film's top ``k``.
+
+    With ``include_cast=False`` only the attribute tops are returned.
+    """
     m = k + 1
     films = features.select(
         "film_id", "category",
@@ -177,6 +180,9 @@ def content_candidates(features: DataFrame, k: int = 5,
         .select("film_id", F.col("cand").alias("other_film_id"))
     )
 
+    attr = pairs_c.unionByName(pairs_all)
+    if not include_cast:
+        return attr.where(F.col("film_id") != F.col("other_film_id")).distinct()
     cast = features.select("film_id", "category", F.explode("actors").alias("actor")).join(
         films.select("film_id", "_big"), "film_id")
     big = cast.where(F.col("_big"))
@@ -194,6 +200,32 @@ def content_candidates(features: DataFrame, k: int = 5,
     )
 
 
+def approximate_content_neighbours(features: DataFrame, k: int = 5,
+                                   weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Each film's ``min(k, N-1)`` best others under the content score, approximately.
+
+    Candidates are the exact attribute tops (``T_c``, and ``T_all`` for small
+    or NULL categories) plus, for every (category, cast member) group, the
+    ``k+1`` group members closest in price and length. The cast candidates
+    are bounded by ``(k+1) * cast size`` per film however many films a cast
+    member appears in; films that share several cast members but are far in
+    price and length can be missed. Every returned relevance is exact.
+    """
+    m = k + 1
+    exact_attr = content_candidates(features, k, weights, include_cast=False)
+    cast = features.select(
+        "film_id", "category", F.explode("actors").alias("actor"),
+        F.coalesce(F.col("price"), F.lit(0.0)).alias("p"),
+        F.coalesce(F.col("length"), F.lit(0.0)).alias("l"),
+    ).withColumn("grp", F.to_json(F.struct(F.coalesce("category", F.lit("")), "actor")))
+    tops = attribute_top(cast.select("film_id", "grp", "p", "l"), m, weights)
+    pairs_cast = cast.join(tops, ["grp", "p", "l"]).select(
+        "film_id", F.col("cand").alias("other_film_id"))
+    pairs = exact_attr.unionByName(pairs_cast).where(
+        F.col("film_id") != F.col("other_film_id")).distinct()
+    return top_k(score_pairs(pairs, features, "content", weights), k)
+
+
 def content_neighbours(features: DataFrame, k: int = 5,
                        weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Each film's ``min(k, N-1)`` best other films under the content score."""

@@ -79,10 +79,12 @@ def top_categories(counts: DataFrame, k: int = 3) -> DataFrame:
 
 
 def customer_profiles(counts: DataFrame, k: int = 3) -> DataFrame:
-    """One row per customer: ``customer_id, full_name, top_categories``."""
-    ranked = top_categories(counts, k).join(
-        counts.select("customer_id", "full_name").distinct(), "customer_id"
-    )
+    """One row per customer: ``customer_id, full_name, top_categories``.
+
+    The name rides along with the ranked rows, so the counts are computed once.
+    """
+    w = Window.partitionBy("customer_id").orderBy(F.col("rentals").desc(), F.col("category").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.groupBy("customer_id", "full_name").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "category"))),

@@ -18,27 +18,32 @@ RENTAL_COLUMNS = [
 
 
 def latest_rentals(rental: DataFrame) -> DataFrame:
-    """Each rental_id once, in its latest version.
+    """Each rental_id once, in its latest version (all columns of ``rental`` kept).
 
-    ``row_number() == 1`` per rental lets Spark keep one row per rental in
-    every map task before the shuffle (a partial group limit), so replays and
-    superseded versions never cross the network twice.
+    A ``max_by`` aggregate keyed by rental: map tasks combine versions before
+    the shuffle, and only the columns the caller selected travel. Versions
+    sharing ``last_update`` are copies, so any of them is the state.
     """
-    w = Window.partitionBy("rental_id").orderBy(F.col("last_update").desc())
+    rest = [c for c in rental.columns if c not in ("rental_id", "last_update")]
+    state = F.struct(*[F.col(c) for c in rest])
     return (
-        rental.withColumn("_version", F.row_number().over(w))
-        .where(F.col("_version") == 1)
-        .drop("_version")
+        rental.groupBy("rental_id")
+        .agg(F.max("last_update").alias("last_update"), F.max_by(state, "last_update").alias("_s"))
+        .select("rental_id", *[F.col(f"_s.{c}").alias(c) for c in rest], "last_update")
+        .select(*rental.columns)
     )
 
 
-def rentals_with_films(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+def rentals_with_films(rental: DataFrame, inventory: DataFrame,
+                       columns=("customer_id", "inventory_id", "rental_date", "return_date")) -> DataFrame:
     """Latest rentals joined inner to inventory: adds ``film_id``.
 
-    NULL or unknown inventory ids drop out.
+    Only ``columns`` of the rental state are carried. NULL or unknown
+    inventory ids drop out.
     """
     inv = inventory.select("inventory_id", "film_id")
-    return latest_rentals(rental).join(inv, "inventory_id", "inner")
+    keep = ["rental_id", "last_update"] + [c for c in columns if c not in ("rental_id", "last_update")]
+    return latest_rentals(rental.select(*keep)).join(inv, "inventory_id", "inner")
 
 
 # Reasons a rental is quarantined, in report order.
@@ -124,3 +129,36 @@ def validation_report(
     return _stack(feed, [("replayed row", "replayed"), ("superseded version", "superseded")]).unionByName(
         _stack(state, [(r, r) for r in INVALID_REASONS + ["film not in catalogue"]])
     )
+
+
+def late_rows(rental: DataFrame, threshold_seconds: int = 86_400) -> DataFrame:
+    """Records arriving more than ``threshold_seconds`` behind rentals already seen.
+
+    Arrival order is (last_update, rental_id). A row's lag is the greatest
+    rental_date among the rows strictly before it, minus its own. The running
+    maximum over the whole feed is computed without a single-partition
+    window: rows are range-partitioned on the arrival order and fixed by a
+    checkpoint; each partition keeps its own running maximum, and the
+    maximum of all earlier partitions (one value per partition) completes it.
+    """
+    rows = rental.select("rental_id", "last_update", "rental_date").dropDuplicates(
+        ["rental_id", "last_update"])
+    order = [F.col("last_update").asc(), F.col("rental_id").asc()]
+    ranged = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (
+        ranged.groupBy("_part").agg(F.max("rental_date").alias("_pmax"))
+        .withColumn("_before", F.max("_pmax").over(earlier_parts))
+        .select("_part", "_before")
+    )
+    earlier_rows = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    seen = (
+        ranged.withColumn("_local", F.max("rental_date").over(earlier_rows))
+        .join(F.broadcast(prefix), "_part")
+        .withColumn("_seen", F.greatest("_local", "_before"))
+    )
+    lag = (F.col("_seen").cast("timestamp").cast("long")
+           - F.col("rental_date").cast("timestamp").cast("long"))
+    return seen.where(F.col("_seen").isNotNull()).select(
+        "rental_id", "last_update", "rental_date", lag.alias("lag_seconds")
+    ).where(F.col("lag_seconds") > threshold_seconds)

@@ -680,3 +680,14 @@ def blend_weight_fit(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF):
 
 def nb_terms():
     return ["category_score", "actor_score", "price_score", "length_score"]
+
+
+def late_rental_rows(spark, base, threshold_seconds: int = 86_400):
+    """Rental records arriving more than a day behind rentals already seen."""
+    return rent.late_rows(Shop(spark, base).tables.rental, threshold_seconds)
+
+
+def film_neighbours_approx(spark, base):
+    """Each film's five best content neighbours from bounded candidate sets."""
+    shop = Shop(spark, base)
+    return nb.approximate_content_neighbours(shop.content_features, shop.k, shop.weights)

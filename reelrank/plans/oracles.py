@@ -206,3 +206,55 @@ SELECT FID, category, title, reason FROM (
   UNION ALL SELECT FID, category, title, 'title white space' FROM counted
             WHERE title <> regexp_replace(title, '^\\s+|\\s+$', '', 'g'))""",
 }
+
+ORACLE_SQL.update({
+    "late_rental_rows": """
+WITH d AS (SELECT DISTINCT rental_id, last_update, rental_date FROM rental),
+s AS (SELECT *, max(rental_date) OVER (ORDER BY last_update, rental_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM d)
+SELECT rental_id, last_update, rental_date,
+       (epoch(seen) - epoch(rental_date))::BIGINT AS lag_seconds
+FROM s WHERE seen IS NOT NULL AND epoch(seen) - epoch(rental_date) > 86400""",
+    "profile_ties": _with(LATEST_RENTALS, COUNTS) + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY rentals DESC, category)
+           AS rank FROM counts),
+tied AS (SELECT a.customer_id, a.rentals AS tied_rentals FROM ranked a
+         JOIN ranked b ON a.customer_id = b.customer_id AND a.rank = 3 AND b.rank = 4
+         WHERE a.rentals = b.rentals)
+SELECT t.customer_id, t.tied_rentals, count(*) AS tied_categories,
+       coalesce(list(r.category ORDER BY r.category) FILTER (WHERE r.rank > 3), []) AS dropped
+FROM tied t JOIN ranked r ON r.customer_id = t.customer_id AND r.rentals = t.tied_rentals
+GROUP BY ALL""",
+    "customers_without_seed": _with(LATEST_RENTALS, CATALOGUE, COUNTS, TOP, HISTORY, SEEDS) + """
+SELECT c.customer_id,
+       CASE WHEN c.customer_id NOT IN (SELECT customer_id FROM patron) THEN 'unknown customer'
+            WHEN c.customer_id NOT IN (SELECT customer_id FROM top) THEN 'no categorised rental'
+            ELSE 'no favourite in catalogue' END AS reason
+FROM (SELECT DISTINCT customer_id FROM rental WHERE customer_id IS NOT NULL) c
+WHERE c.customer_id NOT IN (SELECT customer_id FROM seeds)""",
+    "actor_rental_counts": _with(LATEST_RENTALS, CATALOGUE, _features(True)) + """,
+per_film AS (SELECT i.film_id, count(*) AS n FROM r JOIN inventory i USING (inventory_id) GROUP BY 1)
+SELECT c.name AS actor_name, count(*) AS films, coalesce(sum(p.n), 0)::BIGINT AS rentals
+FROM casts c LEFT JOIN per_film p ON p.film_id = c.film_id GROUP BY c.name""",
+    "rental_validation_report": _with(LATEST_RENTALS, CATALOGUE) + """,
+v AS (
+  SELECT r.*, i.film_id AS inv_film, (i.inventory_id IS NOT NULL) AS inv_found,
+         (p.customer_id IS NOT NULL) AS cust_found,
+         (cat.FID IS NOT NULL) AS in_cat
+  FROM r LEFT JOIN inventory i ON i.inventory_id = r.inventory_id
+         LEFT JOIN patron p ON p.customer_id = r.customer_id
+         LEFT JOIN cat ON cat.FID = i.film_id
+)
+SELECT 'replayed row' AS reason, (SELECT count(*) FROM rental) - (SELECT count(*) FROM (SELECT DISTINCT * FROM rental)) AS count
+UNION ALL SELECT 'superseded version', (SELECT count(*) FROM (SELECT DISTINCT * FROM rental)) - (SELECT count(*) FROM r)
+UNION ALL SELECT 'null customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM v
+UNION ALL SELECT 'null inventory_id', count(*) FILTER (WHERE inventory_id IS NULL) FROM v
+UNION ALL SELECT 'unknown inventory_id', count(*) FILTER (WHERE inventory_id IS NOT NULL AND NOT inv_found) FROM v
+UNION ALL SELECT 'unknown customer_id', count(*) FILTER (WHERE customer_id IS NOT NULL AND NOT cust_found) FROM v
+UNION ALL SELECT 'film not in catalogue', count(*) FILTER (WHERE inv_found AND NOT in_cat) FROM v""",
+    "mutual_neighbours": _with(CATALOGUE, _features(True), _neighbours(CONTENT_SCORE)) + """
+SELECT a.film_id, a.similar_film_id AS other_film_id, a.relevance, a.rank AS rank_of_other,
+       b.rank AS rank_of_film
+FROM ranked a JOIN ranked b ON a.film_id = b.similar_film_id AND a.similar_film_id = b.film_id
+WHERE a.film_id < a.similar_film_id""",
+})
