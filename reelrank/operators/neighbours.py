@@ -173,12 +173,19 @@ def content_candidates(features: DataFrame, k: int = 5,
         & (t_c["l"] == in_category["l"])
     ).select("film_id", F.col("cand").alias("other_film_id"))
 
-    t_all = attribute_top(films.select("film_id", F.lit("").alias("grp"), "p", "l"), m, weights)
-    pairs_all = (
-        films.where(~F.col("_big")).select("film_id", "p", "l")
-        .join(t_all.drop("grp"), ["p", "l"])
-        .select("film_id", F.col("cand").alias("other_film_id"))
-    )
+    # Films in small or NULL categories (or every film when the category weight
+    # does not dominate) also need the best attribute matches catalogue-wide.
+    small = films.where(~F.col("_big"))
+    has_small = small.limit(1).count() > 0
+    if has_small:
+        t_all = attribute_top(films.select("film_id", F.lit("").alias("grp"), "p", "l"), m, weights)
+        pairs_all = (
+            small.select("film_id", "p", "l")
+            .join(t_all.drop("grp"), ["p", "l"])
+            .select("film_id", F.col("cand").alias("other_film_id"))
+        )
+    else:
+        pairs_all = pairs_c.limit(0)
 
     attr = pairs_c.unionByName(pairs_all)
     if not include_cast:
@@ -186,15 +193,16 @@ def content_candidates(features: DataFrame, k: int = 5,
     cast = features.select("film_id", "category", F.explode("actors").alias("actor")).join(
         films.select("film_id", "_big"), "film_id")
     big = cast.where(F.col("_big"))
-    pairs_cast_big = big.alias("a").join(
+    pairs = attr.unionByName(big.alias("a").join(
         big.alias("b"), ["category", "actor"]
-    ).select(F.col("a.film_id").alias("film_id"), F.col("b.film_id").alias("other_film_id"))
-    pairs_cast_small = cast.where(~F.col("_big")).alias("a").join(
-        cast.alias("b"), "actor"
-    ).select(F.col("a.film_id").alias("film_id"), F.col("b.film_id").alias("other_film_id"))
+    ).select(F.col("a.film_id").alias("film_id"), F.col("b.film_id").alias("other_film_id")))
+    if has_small:
+        pairs = pairs.unionByName(cast.where(~F.col("_big")).alias("a").join(
+            cast.alias("b"), "actor"
+        ).select(F.col("a.film_id").alias("film_id"), F.col("b.film_id").alias("other_film_id")))
 
     return (
-        pairs_c.unionByName(pairs_all).unionByName(pairs_cast_big).unionByName(pairs_cast_small)
+        pairs
         .where(F.col("film_id") != F.col("other_film_id"))
         .distinct()
     )

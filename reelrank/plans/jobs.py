@@ -408,7 +408,7 @@ def artifact_materialize(spark, base, store: str | None = None):
     """Store profiles, features and neighbours once; reuse them while inputs and
     parameters are unchanged. Returns one row per artifact with its key, path,
     row count and whether the stored copy was reused."""
-    from reelrank.sources.store import materialize
+    from reelrank.sources.store import materialize, version_path
     from reelrank.sources.tables import table_path
 
     store = _store(spark, store)
@@ -426,7 +426,7 @@ def artifact_materialize(spark, base, store: str | None = None):
     rows, seen = [], {}
     for name, inputs, build in plans:
         table, key, reused = materialize(spark, store, name, inputs, params, build, seen)
-        rows.append((name, key, f"{store}/{name}/v={key}", table.count(), reused))
+        rows.append((name, key, version_path(spark, f"{store}/{name}", key), table.count(), reused))
     return spark.createDataFrame(
         rows, "artifact string, version_key string, path string, row_count bigint, reused boolean")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,14 @@ class Shop:
         return cat.catalogue_titles(self.tables.film_list)
 
     def features(self, trim: bool = True) -> DataFrame:
-        return cat.film_features(self.tables.film_list, self.tables.actor, trim)[0]
+        """The feature table, kept in memory (spilling to disk) for this Shop.
+
+        Neighbour search reads it several times (candidates, both sides of
+        every scored pair); persisting it avoids re-encoding the catalogue.
+        It holds one row per film, far smaller than the rental feed.
+        """
+        feats = cat.film_features(self.tables.film_list, self.tables.actor, trim)[0]
+        return feats.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def content_features(self) -> DataFrame:

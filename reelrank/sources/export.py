@@ -22,9 +22,13 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
 }
+# Writing quotes empty strings, so an unquoted empty field can only be NULL.
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# Reading maps an unquoted empty field to a marker that no text field holds
+# (NUL), which the reader turns into NULL; a quoted empty field stays "".
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def export_csv(df: DataFrame, folder: str) -> str:
@@ -33,7 +37,7 @@ def export_csv(df: DataFrame, folder: str) -> str:
     The previous export stays current until this one is complete.
     """
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    write_version(df, folder, version, fmt="csv", **CSV_OPTIONS)
+    write_version(df, folder, version, fmt="csv", **WRITE_OPTIONS)
     return version
 
 
@@ -45,4 +49,4 @@ def read_export(spark: SparkSession, folder: str, version: str | None = None,
         if not versions:
             raise FileNotFoundError(f"no complete export under {folder}")
         version = versions[-1]
-    return read_version(spark, folder, version, fmt="csv", schema=schema, **CSV_OPTIONS)
+    return read_version(spark, folder, version, fmt="csv", schema=schema, **READ_OPTIONS)

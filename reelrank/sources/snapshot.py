@@ -83,6 +83,9 @@ def load_snapshot(spark: SparkSession, read, snapshot_folder: str, version: str,
                   names=tuple(SCHEMAS)) -> DataFrame:
     """Copy every table, conformed, into ``<snapshot_folder>/<table>/v=<version>``.
 
+    A version folder is written once; loading an existing version fails
+    rather than replacing it.
+
     ``read(name)`` returns a table as read from its source. Returns
     ``table_name, row_count`` counted from the written snapshot.
     """
@@ -90,6 +93,6 @@ def load_snapshot(spark: SparkSession, read, snapshot_folder: str, version: str,
     for name in names:
         df = read(name)
         path = f"{snapshot_folder.rstrip('/')}/{name}/v={version}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

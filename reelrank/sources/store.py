@@ -1,17 +1,20 @@
 """Stored tables: versioned folders that are current once complete.
 
-A stored table lives under ``<root>/<name>/``. Each write goes to a new
-``v=<version>`` folder; once Spark has committed it, a one-row marker is
-written under ``commits/``. Only marked versions are read, so a stopped job
-never exposes half a table. Versions named by
+A stored table lives under ``<root>/<name>/``. Each write goes to a fresh
+folder ``data/<version>-<unique>``; once Spark has committed it, a one-row
+marker naming that folder is written under ``commits/``. Only marked folders
+are read (the newest marker of a version wins), so a stopped job never
+exposes half a table, and nothing is ever overwritten or deleted. Versions named by
 a content key make reuse automatic: the same inputs and parameters map to the
 same folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +28,33 @@ def default_store(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/reelrank-store"
 
 
-def _complete_versions(spark: SparkSession, folder: str) -> list[str]:
+_MARKER_SCHEMA = "version string, path string, written_at timestamp"
+
+
+def _markers(spark: SparkSession, folder: str):
     try:
-        found = spark.read.schema("version string").parquet(f"{folder}/commits").select(
-            "version").distinct().collect()
+        return spark.read.schema(_MARKER_SCHEMA).option("recursiveFileLookup", "true").parquet(
+            f"{folder}/commits").select(
+            "version", "path", "written_at").collect()
     except AnalysisException:
         return []
-    return sorted(r["version"] for r in found if r["version"] is not None)
 
 
-def _mark_complete(spark: SparkSession, folder: str, version: str) -> None:
-    marker = spark.createDataFrame([(version,)], "version string").coalesce(1)
-    marker.write.mode("overwrite").parquet(f"{folder}/commits/k={version}")
+def _complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    return sorted({r["version"] for r in _markers(spark, folder) if r["version"] is not None})
+
+
+def version_path(spark: SparkSession, folder: str, version: str) -> str:
+    rows = [r for r in _markers(spark, folder) if r["version"] == version]
+    if not rows:
+        raise FileNotFoundError(f"no complete version {version} under {folder}")
+    return max(rows, key=lambda r: (r["written_at"], r["path"]))["path"]
+
+
+def _mark_complete(spark: SparkSession, folder: str, version: str, path: str) -> None:
+    marker = spark.createDataFrame(
+        [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _MARKER_SCHEMA)
+    marker.coalesce(1).write.parquet(f"{folder}/commits/{version}-{uuid.uuid4().hex}")
 
 
 def is_complete(spark: SparkSession, folder: str, version: str) -> bool:
@@ -46,9 +64,9 @@ def is_complete(spark: SparkSession, folder: str, version: str) -> bool:
 def write_version(df: DataFrame, folder: str, version: str, fmt: str = "parquet",
                   **options) -> str:
     """Write ``df`` as version ``version``; returns its path."""
-    path = f"{folder}/v={version}"
-    df.write.mode("overwrite").format(fmt).options(**options).save(path)
-    _mark_complete(df.sparkSession, folder, version)
+    path = f"{folder}/data/{version}-{uuid.uuid4().hex}"
+    df.write.format(fmt).options(**options).save(path)
+    _mark_complete(df.sparkSession, folder, version, path)
     return path
 
 
@@ -57,7 +75,7 @@ def read_version(spark: SparkSession, folder: str, version: str, fmt: str = "par
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(f"{folder}/v={version}")
+    return reader.load(version_path(spark, folder, version))
 
 
 class VersionedTable:
