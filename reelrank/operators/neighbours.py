@@ -209,27 +209,53 @@ def content_candidates(features: DataFrame, k: int = 5,
 
 
 def approximate_content_neighbours(features: DataFrame, k: int = 5,
-                                   weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+                                   weights: Weights = DEFAULT_WEIGHTS, group_limit: int = 64) -> DataFrame:
     """Each film's ``min(k, N-1)`` best others under the content score, approximately.
 
     Candidates are the exact attribute tops (``T_c``, and ``T_all`` for small
-    or NULL categories) plus, for every (category, cast member) group, the
-    ``k+1`` group members closest in price and length. The cast candidates
-    are bounded by ``(k+1) * cast size`` per film however many films a cast
-    member appears in; films that share several cast members but are far in
-    price and length can be missed. Every returned relevance is exact.
+    or NULL categories) plus cast partners: all members of every (category,
+    cast member) group of at most ``group_limit`` films, and for larger
+    groups only the ``k+1`` members closest in price and length. A film
+    therefore meets at most ``max(group_limit, k+1)`` partners per cast
+    member however popular the cast member is; partners in a large group that
+    share several cast members but differ in price and length can be missed.
+    Every returned relevance is exact.
     """
     m = k + 1
     exact_attr = content_candidates(features, k, weights, include_cast=False)
     cast = features.select(
-        "film_id", "category", F.explode("actors").alias("actor"),
+        "film_id", F.coalesce("category", F.lit("")).alias("cat"), F.explode("actors").alias("actor"),
         F.coalesce(F.col("price"), F.lit(0.0)).alias("p"),
         F.coalesce(F.col("length"), F.lit(0.0)).alias("l"),
-    ).withColumn("grp", F.to_json(F.struct(F.coalesce("category", F.lit("")), "actor")))
-    tops = attribute_top(cast.select("film_id", "grp", "p", "l"), m, weights)
-    pairs_cast = cast.join(tops, ["grp", "p", "l"]).select(
+    )
+    sizes = cast.groupBy("cat", "actor").agg(F.count(F.lit(1)).alias("_n"))
+    cast = cast.join(sizes, ["cat", "actor"])
+    small = cast.where(F.col("_n") <= group_limit)
+    pairs_small = small.alias("a").join(small.alias("b"), ["cat", "actor"]).select(
+        F.col("a.film_id").alias("film_id"), F.col("b.film_id").alias("other_film_id"))
+    large = cast.where(F.col("_n") > group_limit).withColumn(
+        "grp", F.to_json(F.struct("cat", "actor")))
+    tops = attribute_top(large.select("film_id", "grp", "p", "l"), m, weights)
+    pairs_large = large.join(tops, ["grp", "p", "l"]).select(
         "film_id", F.col("cand").alias("other_film_id"))
-    pairs = exact_attr.unionByName(pairs_cast).where(
+    pairs = exact_attr.unionByName(pairs_small).unionByName(pairs_large)
+    # Films of NULL or tiny categories look for cast partners in every category.
+    cat_sizes = features.where(F.col("category").isNotNull()).groupBy("category").agg(
+        F.count(F.lit(1)).alias("_size"))
+    lonely = features.join(cat_sizes, "category", "left").where(
+        F.coalesce(F.col("_size"), F.lit(0)) < m).select("film_id")
+    anywhere = cast.select("film_id", "actor", "p", "l")
+    actor_sizes = anywhere.groupBy("actor").agg(F.count(F.lit(1)).alias("_an"))
+    anywhere = anywhere.join(actor_sizes, "actor")
+    mine = anywhere.join(lonely, "film_id", "left_semi")
+    pairs_lonely = mine.where(F.col("_an") <= group_limit).alias("a").join(
+        anywhere.alias("b"), "actor").select(
+        F.col("a.film_id").alias("film_id"), F.col("b.film_id").alias("other_film_id"))
+    wide = anywhere.where(F.col("_an") > group_limit).withColumn("grp", F.col("actor"))
+    wide_tops = attribute_top(wide.select("film_id", "grp", "p", "l"), m, weights)
+    pairs_wide = mine.where(F.col("_an") > group_limit).withColumn("grp", F.col("actor")).join(
+        wide_tops, ["grp", "p", "l"]).select("film_id", F.col("cand").alias("other_film_id"))
+    pairs = pairs.unionByName(pairs_lonely).unionByName(pairs_wide).where(
         F.col("film_id") != F.col("other_film_id")).distinct()
     return top_k(score_pairs(pairs, features, "content", weights), k)
 

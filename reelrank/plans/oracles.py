@@ -258,3 +258,46 @@ SELECT a.film_id, a.similar_film_id AS other_film_id, a.relevance, a.rank AS ran
 FROM ranked a JOIN ranked b ON a.film_id = b.similar_film_id AND a.similar_film_id = b.film_id
 WHERE a.film_id < a.similar_film_id""",
 })
+
+# Recommendations of every renter under the content score.
+RECS = _with(LATEST_RENTALS, CATALOGUE, COUNTS, TOP, HISTORY, SEEDS, _features(True),
+             _neighbours(CONTENT_SCORE)) + ", recs AS (" + RECOMMEND + ")"
+
+ORACLE_SQL.update({
+    "recent_rentals": _with(LATEST_RENTALS, CATALOGUE, HISTORY) + """
+SELECT customer_id, (row_number() OVER (ORDER BY rental_date DESC, film_id, rental_id))::INT AS position,
+       rental_id, film_id, title, category, rental_date
+FROM hist WHERE customer_id = (SELECT min(customer_id) FROM patron)""",
+    "profile_lookup": _with(LATEST_RENTALS, COUNTS, TOP) + """
+SELECT t.customer_id, any_value(c.full_name) AS full_name,
+       list(t.category ORDER BY t.rank) AS top_categories
+FROM top t JOIN (SELECT DISTINCT customer_id, full_name FROM counts) c USING (customer_id)
+WHERE t.customer_id = (SELECT min(customer_id) FROM patron)
+GROUP BY t.customer_id""",
+    "neighbour_lookup": _with(CATALOGUE, _features(True), _neighbours(CONTENT_SCORE))
+    + " SELECT * FROM ranked WHERE film_id = (SELECT min(FID) FROM cat)",
+    "similar_films": _with(CATALOGUE, _features(True), _neighbours(CONTENT_SCORE))
+    + " SELECT * FROM ranked WHERE film_id = (SELECT min(FID) FROM cat)",
+    "similar_films_as_written": _with(CATALOGUE, _features(False), _neighbours(AS_WRITTEN_SCORE))
+    + " SELECT * FROM ranked WHERE film_id = (SELECT min(FID) FROM cat)",
+    "film_details": """
+SELECT FID AS film_id, title, category FROM film_list WHERE FID IN (1, 2, 3, 4, 5)""",
+    "recommendation_coverage": RECS + """
+SELECT cat.category, count(*) AS films,
+       count(*) FILTER (WHERE cat.FID IN (SELECT film_id FROM recs)) AS recommended_films,
+       count(*) FILTER (WHERE cat.FID IN (SELECT film_id FROM recs)) / count(*) AS share
+FROM cat GROUP BY cat.category""",
+    "already_rented_recommendations": RECS + """,
+times AS (SELECT r.customer_id, i.film_id, count(*) AS times_rented
+          FROM r JOIN inventory i ON i.inventory_id = r.inventory_id
+          WHERE r.customer_id IS NOT NULL GROUP BY ALL)
+SELECT recs.customer_id, recs.rank, recs.film_id, times.times_rented
+FROM recs JOIN times ON times.customer_id = recs.customer_id AND times.film_id = recs.film_id""",
+    "top_recommended_films": RECS + """,
+per AS (SELECT film_id, count(DISTINCT customer_id) AS customers FROM recs GROUP BY film_id),
+cut AS (SELECT min(customers) AS c FROM (SELECT customers FROM per ORDER BY customers DESC LIMIT 100))
+SELECT per.film_id, cat.title, per.customers,
+       (1 + (SELECT count(*) FROM per p2 WHERE p2.customers > per.customers))::INT AS position
+FROM per LEFT JOIN cat ON cat.FID = per.film_id
+WHERE per.customers >= (SELECT c FROM cut)""",
+})
