@@ -30,7 +30,7 @@ def customer_rental_summary(rental: DataFrame, inventory: DataFrame) -> DataFram
     )
 
 
-def _rental_category_rows(rental, inventory, film_category, category) -> DataFrame:
+def rental_category_rows(rental, inventory, film_category, category) -> DataFrame:
     cats = film_category.select("film_id", "category_id").join(
         category.select("category_id", F.col("name").alias("category")), "category_id")
     return rentals_with_films(rental, inventory).join(cats, "film_id")
@@ -38,7 +38,7 @@ def _rental_category_rows(rental, inventory, film_category, category) -> DataFra
 
 def monthly_category_rentals(rental, inventory, film_category, category) -> DataFrame:
     """Rentals and distinct renters per calendar month and category."""
-    rows = _rental_category_rows(rental, inventory, film_category, category)
+    rows = rental_category_rows(rental, inventory, film_category, category)
     return rows.groupBy(
         F.trunc(F.to_date("rental_date"), "month").alias("month"), "category"
     ).agg(
@@ -56,7 +56,7 @@ def daily_category_counts(rows: DataFrame) -> DataFrame:
 def category_renter_counts_approx(rental, inventory, film_category, category,
                                   rsd: float = 0.01) -> DataFrame:
     """Approximate distinct renters per category (HyperLogLog++, relative error ``rsd``)."""
-    rows = _rental_category_rows(rental, inventory, film_category, category)
+    rows = rental_category_rows(rental, inventory, film_category, category)
     return rows.groupBy("category").agg(
         F.approx_count_distinct("customer_id", rsd).cast("long").alias("renters"))
 

@@ -638,7 +638,7 @@ def customer_category_clusters(spark, base, k: int = 6):
     shop = Shop(spark, base)
     t = shop.tables
     names = category_names(t.category)
-    rows = reports._rental_category_rows(shop.rental, t.inventory, t.film_category, t.category)
+    rows = reports.rental_category_rows(shop.rental, t.inventory, t.film_category, t.category)
     return customer_segments(category_shares(rows, names), names, k)
 
 
@@ -650,7 +650,7 @@ def next_category_prediction(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF,
     shop = Shop(spark, base)
     t = shop.tables
     names = category_names(t.category)
-    rows = reports._rental_category_rows(shop.rental, t.inventory, t.film_category, t.category)
+    rows = reports.rental_category_rows(shop.rental, t.inventory, t.film_category, t.category)
     rows = rows.where(F.col("customer_id").isNotNull())
     return next_category_model(rows, names, train_cutoff, cutoff)
 
@@ -658,7 +658,7 @@ def next_category_prediction(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF,
 def blend_weight_fit(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF):
     """Fit the four blend weights so that scores from each customer's seed before
     ``cutoff`` predict the films they rent after it."""
-    from reelrank.operators.learn import fit_blend_weights
+    from reelrank.operators.learn import TERMS, fit_blend_weights
 
     shop = Shop(spark, base)
     state = rent.latest_rentals(shop.rental)
@@ -672,15 +672,12 @@ def blend_weight_fit(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF):
         candidates, "film_id")
     scored = nb.score_pairs(candidates, feats, "content", shop.weights, with_terms=True)
     examples = pairs.join(scored, ["film_id", "other_film_id"]).select(
-        "customer_id", F.col("other_film_id").alias("rented_film"), *nb_terms()).join(
+        "customer_id", F.col("other_film_id").alias("rented_film"), *TERMS).join(
         after.withColumnRenamed("film_id", "rented_film"), ["customer_id", "rented_film"], "left"
     ).withColumn("label", F.coalesce("label", F.lit(0.0)))
     return fit_blend_weights(examples)
 
 
-def nb_terms():
-    return ["category_score", "actor_score", "price_score", "length_score"]
-
 
 def late_rental_rows(spark, base, threshold_seconds: int = 86_400):
     """Rental records arriving more than a day behind rentals already seen."""

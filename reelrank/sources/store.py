@@ -32,12 +32,13 @@ _MARKER_SCHEMA = "version string, path string, written_at timestamp"
 
 
 def _markers(spark: SparkSession, folder: str):
+    """Commit markers of ``folder``; files that are not complete markers are ignored."""
     try:
-        return spark.read.schema(_MARKER_SCHEMA).option("recursiveFileLookup", "true").parquet(
-            f"{folder}/commits").select(
-            "version", "path", "written_at").collect()
+        rows = spark.read.schema(_MARKER_SCHEMA).option("recursiveFileLookup", "true").parquet(
+            f"{folder}/commits").select("version", "path", "written_at").collect()
     except AnalysisException:
         return []
+    return [r for r in rows if r["version"] is not None and r["path"] and r["written_at"] is not None]
 
 
 def _complete_versions(spark: SparkSession, folder: str) -> list[str]:
