@@ -15,7 +15,7 @@ found among three candidate sets, all built with equi-joins:
 Any film outside these sets shares no cast member, so its score is exactly
 ``w_category * g + key``; every member of ``T_c`` (same category) or
 ``T_all`` (any category) scores at least that, and there are ``k`` of them,
-so it cannot enter the top ``k``. The attribute tops are computed on distinct
+so it cannot enter the top ``k``. The attribute tops are computed in one pass over both kinds of group, on distinct
 (group, price, length) points rather than films: each point keeps its ``k+1``
 smallest film ids, and for every price value an as-of lookup on the sorted
 lengths gives the ``k+1`` nearest lengths on each side. Work is proportional
@@ -34,6 +34,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -166,24 +167,23 @@ def content_candidates(features: DataFrame, k: int = 5,
     films = films.join(sizes, "category", "left").withColumn(
         "_big", F.lit(dominant) & F.coalesce(F.col("_size") >= m, F.lit(False)))
 
-    in_category = films.where(F.col("category").isNotNull())
-    t_c = attribute_top(in_category.select("film_id", F.col("category").alias("grp"), "p", "l"), m, weights)
-    pairs_c = in_category.join(
-        t_c, (F.col("grp") == F.col("category")) & (t_c["p"] == in_category["p"])
-        & (t_c["l"] == in_category["l"])
-    ).select("film_id", F.col("cand").alias("other_film_id"))
-
     # Films in small or NULL categories (or every film when the category weight
     # does not dominate) also need the best attribute matches catalogue-wide.
+    # Both searches run as one pass: group "c:<category>" for the category,
+    # group "*" for the whole catalogue.
     small = films.where(~F.col("_big"))
     has_small = small.limit(1).count() > 0
+    in_category = films.where(F.col("category").isNotNull()).withColumn(
+        "grp", F.concat(F.lit("c:"), F.col("category")))
+    searches = in_category.select("film_id", "grp", "p", "l")
+    if has_small:
+        searches = searches.unionByName(films.select("film_id", F.lit("*").alias("grp"), "p", "l"))
+    tops = attribute_top(searches, m, weights).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs_c = in_category.join(tops, ["grp", "p", "l"]).select(
+        "film_id", F.col("cand").alias("other_film_id"))
     if has_small:
-        t_all = attribute_top(films.select("film_id", F.lit("").alias("grp"), "p", "l"), m, weights)
-        pairs_all = (
-            small.select("film_id", "p", "l")
-            .join(t_all.drop("grp"), ["p", "l"])
-            .select("film_id", F.col("cand").alias("other_film_id"))
-        )
+        pairs_all = small.withColumn("grp", F.lit("*")).join(tops, ["grp", "p", "l"]).select(
+            "film_id", F.col("cand").alias("other_film_id"))
     else:
         pairs_all = pairs_c.limit(0)
 

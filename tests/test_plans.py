@@ -1,11 +1,11 @@
-"""Plans stay on the JVM, filters reach the scan, and candidate pairs stay far below N*N."""
+"""Plans stay on the JVM, use only equi-joins, push filters to the scan, and keep candidates far below N*N."""
 
 import pytest
 
 from reelrank.operators import neighbours as nb
 from reelrank.plans import jobs
 
-FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
 def _plan(df) -> str:
@@ -13,17 +13,12 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [jobs.film_neighbours, jobs.film_neighbours_as_written, jobs.recommend_all,
-                                 jobs.customer_profiles, jobs.customer_seeds])
-def test_no_cartesian_products_or_python(spark, data_dir, job):
+                                 jobs.film_neighbours_approx, jobs.customer_profiles, jobs.customer_seeds])
+def test_no_pair_products_or_python(spark, data_dir, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))
     assert not [op for op in FORBIDDEN if op in plan], plan
 
 
-@pytest.mark.parametrize("job", [jobs.customer_profiles, jobs.customer_seeds])
-def test_profiles_use_no_nested_loops(spark, data_dir, job):
-    assert "BroadcastNestedLoopJoin" not in _plan(job(spark, f"{data_dir}/sf0.001"))
-
-
 def test_customer_filter_reaches_the_scan(spark, data_dir):
     shop = jobs.Shop(spark, f"{data_dir}/sf0.001").for_customer(7)
     plan = _plan(shop.rental)
