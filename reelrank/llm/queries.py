@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import quality, toxicity
+from reelrank.llm import exact_dedup, quality, simhash, toxicity
 from reelrank.llm.calibration import held_out
 
 
@@ -33,3 +33,13 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.train(docs, labels), name="score")
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """For each document the one that stays of all documents with its text."""
+    return exact_dedup.find_duplicates(_table(spark, base, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's SimHash over 4-word shingles and its group within 4 bits."""
+    return simhash.find_near_duplicates(_table(spark, base, "documents"), shingle_words=4, max_bits=4)
