@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, quality, simhash, toxicity
+from reelrank.llm import decontamination, exact_dedup, quality, simhash, toxicity
 from reelrank.llm.calibration import held_out
 
 
@@ -43,3 +43,11 @@ def document_exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Each document's SimHash over 4-word shingles and its group within 4 bits."""
     return simhash.find_near_duplicates(_table(spark, base, "documents"), shingle_words=4, max_bits=4)
+
+
+def document_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Words of each document that repeat ten consecutive words of a benchmark item."""
+    found = decontamination.find_contamination(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+                        F.size("near_items").cast("long").alias("n_near_items"))
