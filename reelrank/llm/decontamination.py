@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.files import new_folder, read_file, write_file
+from reelrank.llm.files import new_folder, read_file, slices, write_file
 
 WINDOW = 10
 SLOP = 2
@@ -69,11 +69,9 @@ def build_index(docs: DataFrame, id: str = "doc_id", text: str = "text", gap: in
     """Store and return the index; ``gap`` free positions keep passages inside a document."""
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            size = batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
-            for _, part in batch.groupby(size):
-                ids = [None if pd.isna(i) else int(i) for i in part["id"]]
-                yield pd.DataFrame([_block(ids, part["text"].tolist(), gap)])
+        for part in slices(batches, chars=BLOCK_CHARS):
+            ids = [None if pd.isna(i) else int(i) for i in part["id"]]
+            yield pd.DataFrame([_block(ids, part["text"].tolist(), gap)])
 
     folder = new_folder(docs.sparkSession, "positional-index")
     docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).mapInPandas(index, _INDEX).write.option(

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pandas as pd
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -22,15 +25,22 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def write_file(uri: str, data: bytes) -> None:
+@contextmanager
+def new_file(uri: str) -> Iterator:
+    """A stream to a file that appears under ``uri`` once the block ends without an error."""
     store, path = fs.FileSystem.from_uri(uri)
     store.create_dir(path.rpartition("/")[0], recursive=True)
     part = f"{path}.{uuid.uuid4().hex}.part"
     with store.open_output_stream(part) as out:
-        out.write(data)
+        yield out
     store.move(part, path)
 
 
+def write_file(uri: str, data: bytes) -> None:
+    with new_file(uri) as out:
+        out.write(data)
+
+
 def read_file(uri: str) -> bytes:
     store, path = fs.FileSystem.from_uri(uri)
     with store.open_input_stream(path) as source:
@@ -41,3 +51,10 @@ def open_file(uri: str):
     """A random-access file; ``read_at(length, offset)`` reads a range."""
     store, path = fs.FileSystem.from_uri(uri)
     return store.open_input_file(path)
+
+
+def slices(batches: Iterator[pd.DataFrame], text: str = "text", chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in order, about ``chars`` characters of ``text`` at a time."""
+    for batch in batches:
+        for _, part in batch.groupby(batch[text].str.len().fillna(0).cumsum() // chars):
+            yield part

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, exact_dedup, quality, simhash, toxicity
+from reelrank.llm import decontamination, exact_dedup, quality, simhash, token_files, toxicity
 from reelrank.llm.calibration import held_out
 
 
@@ -51,3 +51,11 @@ def document_contamination(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def document_token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write all documents as token ids, read the files back and sum each document up."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder, parts = token_files.write_tokens(_table(spark, base, "documents"), tokenizer, end_id=2)
+    return token_files.read_tokens(folder, parts, token_files.checksums,
+                                   "doc_id long, start long, n_tokens long, ids_crc32 long")
