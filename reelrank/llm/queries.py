@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, exact_dedup, quality, simhash, token_files, toxicity
+from reelrank.llm import decontamination, exact_dedup, quality, secrets, simhash, token_files, toxicity
 from reelrank.llm.calibration import held_out
 
 
@@ -59,3 +59,19 @@ def document_token_files(spark: SparkSession, base: str) -> DataFrame:
     folder, parts = token_files.write_tokens(_table(spark, base, "documents"), tokenizer, end_id=2)
     return token_files.read_tokens(folder, parts, token_files.checksums,
                                    "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in each document: known forms by kind, and strings that look random."""
+    docs = _table(spark, base, "documents")
+    found = secrets.find_secrets(docs, secrets.train(docs))
+
+    def joined(spans) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *(number(k).alias(f"n_{k}") for k in secrets.KINDS[:3]),
+                        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -54,6 +55,15 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
+def split_words(text: str | None) -> list[bytes]:
+    """The words of ``text``, lower-cased as the tokenizer does it.
+
+    Texts that may name special ids keep their case, which counts for those.
+    """
+    data = (text or "").encode()
+    return (data if b"<|" in data else data.lower()).split()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins words, each word once."""
 
@@ -68,8 +78,14 @@ class WordEncoder:
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
-        found = [(t or "").encode().split() for t in texts]
-        words = [w for ws in found for w in ws]
+        found = [split_words(t) for t in texts]
+        ids, lengths = self.encode([w for ws in found for w in ws])
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        per_text = np.cumsum([0, *map(len, found)])
+        return ids, total[per_text[1:]] - total[per_text[:-1]]
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and the number of ids of each word."""
         if len(self.number) > MAX_WORDS:
             self._forget()
         new = list(set(words) - self.number.keys())
@@ -83,9 +99,7 @@ class WordEncoder:
         begins = (np.cumsum(self.lengths) - self.lengths)[at]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(begins - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        total = np.concatenate([[0], ends])
-        per_text = np.cumsum([0, *map(len, found)])
-        return ids, total[per_text[1:]] - total[per_text[:-1]]
+        return ids, lengths
 
 
 def _with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,17 +109,27 @@ def _with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.nda
 def rank_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> np.ndarray:
     """Token ids from the most frequent one on; equal counts by id."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, counts = WordEncoder(tokenizer_file), np.zeros(0, np.int64)
+    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[bytes] = Counter()
         for part in slices(batches):
-            ids, lengths = encode(part["text"].tolist())
-            more = np.bincount(np.append(ids, end_id))
-            more[end_id] += len(lengths) - 1
-            short, long = sorted((counts, more), key=len)
-            counts = long + np.pad(short, (0, len(long) - len(short)))
-        yield pd.DataFrame({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    counts = docs.select("text").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+            for text in part["text"]:
+                counts.update(split_words(text))
+            counts[b""] += len(part)  # stands for the end ids
+            if len(counts) > MAX_WORDS:
+                yield pd.DataFrame({"word": counts.keys(), "n": counts.values()})
+                counts.clear()
+        yield pd.DataFrame({"word": counts.keys(), "n": counts.values()})
+
+    def count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = WordEncoder(tokenizer_file)
+        for batch in batches:
+            ids, lengths = encoder.encode(batch["word"].tolist())
+            ids = np.append(ids, end_id)
+            weights = np.append(np.repeat(batch["n"], lengths), batch["n"][batch["word"] == b""].sum())
+            yield pd.DataFrame({"id": ids, "n": weights}).groupby("id", as_index=False).sum()
+
+    words = docs.select("text").mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = words.mapInPandas(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     return counts.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy("<u4")
 
 
