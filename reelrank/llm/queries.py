@@ -11,7 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, exact_dedup, quality, secrets, simhash, token_files, toxicity
+from reelrank.llm import (
+    decontamination,
+    exact_dedup,
+    quality,
+    secrets,
+    sentence_pieces,
+    simhash,
+    token_files,
+    toxicity,
+)
 from reelrank.llm.calibration import held_out
 
 
@@ -75,3 +84,12 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *(number(k).alias(f"n_{k}") for k in secrets.KINDS[:3]),
                         F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def document_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentence_pieces.encode(_table(spark, base, "documents"), model)
+    return sentence_pieces.decode(encoded, model).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

@@ -21,7 +21,6 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,9 +30,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelrank.llm.files import new_file, new_folder, open_file, read_file, slices, write_file
+from reelrank.llm.word_ids import MAX_WORDS, WordIds
 
-#: Distinct words whose ids a task keeps.
-MAX_WORDS = 400_000
 _NO_ID = np.iinfo(np.int64).min
 #: Widths in bytes of the four ranks that a control byte describes.
 WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -64,42 +62,14 @@ def split_words(text: str | None) -> list[bytes]:
     return (data if b"<|" in data else data.lower()).split()
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words, each word once."""
-
-    def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.ids, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and the number of ids of each text."""
-        found = [split_words(t) for t in texts]
-        ids, lengths = self.encode([w for ws in found for w in ws])
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        per_text = np.cumsum([0, *map(len, found)])
-        return ids, total[per_text[1:]] - total[per_text[:-1]]
-
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and the number of ids of each word."""
-        if len(self.number) > MAX_WORDS:
-            self._forget()
-        new = list(set(words) - self.number.keys())
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.int64, int(lengths.sum())))
-        self.lengths = np.append(self.lengths, lengths)
-        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-        lengths = self.lengths[at]
-        begins = (np.cumsum(self.lengths) - self.lengths)[at]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(begins - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, lengths
+def word_encoder(tokenizer_file: str) -> WordIds:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+
+    def encode(words: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+
+    return WordIds(split_words, encode)
 
 
 def _with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +91,7 @@ def rank_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> np.ndarray:
         yield pd.DataFrame({"word": counts.keys(), "n": counts.values()})
 
     def count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             ids, lengths = encoder.encode(batch["word"].tolist())
             ids = np.append(ids, end_id)
@@ -146,7 +116,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, id: str = "d
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, written = TaskContext.get().partitionId(), 0
-        encode = WordEncoder(tokenizer_file)
+        encode = word_encoder(tokenizer_file)
         ids_by_rank = np.frombuffer(read_file(f"{folder}/ranks.u32"), "<u4")
         ranks = np.zeros(int(ids_by_rank.max(initial=0)) + 1, np.int64)
         ranks[ids_by_rank] = np.arange(len(ids_by_rank))

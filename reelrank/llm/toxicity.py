@@ -23,6 +23,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -46,10 +47,12 @@ def words(text: str | None) -> list[str]:
 
 def _bigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        found = set()
         for label, text in zip(batch["label"], batch["text"]):
             tokens = words(text)
-            pairs = sorted(set(zip(["", *tokens], tokens)))
-            yield pd.DataFrame({"label": label, "previous": [p for p, _ in pairs], "word": [w for _, w in pairs]})
+            found.update(zip(repeat(label), ["", *tokens], tokens))
+        if found:
+            yield pd.DataFrame(list(found), columns=["label", "previous", "word"], dtype=object)
 
 
 def word_ratios(sample: DataFrame) -> dict[str, float]:
