@@ -20,6 +20,7 @@ from reelrank.llm import (
     simhash,
     token_files,
     toxicity,
+    warc,
 )
 from reelrank.llm.calibration import held_out
 
@@ -93,3 +94,9 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     return sentence_pieces.decode(encoded, model).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def page_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Archive all pages and read every record back through the capture index."""
+    captures = warc.write_archives(_table(spark, base, "pages"))
+    return warc.look_up(captures, warc.write_index(captures))
