@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (
+    context_tree,
     decontamination,
     exact_dedup,
     quality,
@@ -100,3 +101,9 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
     """Archive all pages and read every record back through the capture index."""
     captures = warc.write_archives(_table(spark, base, "pages"))
     return warc.look_up(captures, warc.write_index(captures))
+
+
+def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's log10 probability, learned from nine tenths of the documents."""
+    scored = context_tree.score_texts(_table(spark, base, "documents"), ~held_out("doc_id", folds=10))
+    return scored.withColumn("held_out", held_out("doc_id", folds=10))

@@ -18,23 +18,20 @@ does. Characters without a piece become their UTF-8 bytes. Words longer than
 
 from __future__ import annotations
 
-import io
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import sentencepiece
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.files import new_folder, read_file, slices, write_file
-from reelrank.llm.word_ids import MAX_WORDS, WordIds
+from reelrank.llm.files import slices
+from reelrank.llm.word_ids import MAX_STORED, MAX_WORDS, StoredWords, WordIds
 
 SPACE = "▁"
 MAX_CHARS = 60
-MAX_STORED = 4_000_000
 
 
 def split_words(text: str | None) -> list[str]:
@@ -105,60 +102,11 @@ def encode_words(words: DataFrame, model_file: str) -> DataFrame:
     return short.unionByName(words.where(size > MAX_CHARS).select("word", "n", by_library("word").alias("ids")))
 
 
-def _key(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.encode())
-
-
-class StoredWords:
-    """The ids of the most frequent words, in files that tasks load once per process."""
-
-    loaded: dict[str, tuple[np.ndarray, ...]] = {}
-
-    def __init__(self, words: DataFrame, most: int):
-        self.folder = new_folder(words.sparkSession, "word-ids")
-        folder = self.folder
-        sizes = words.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()
-        total = np.cumsum([r["count"] for r in sizes])
-        self.complete = not len(total) or total[-1] <= most
-        least = [2 ** r["size"] for r, t in zip(sizes, total) if t <= most]
-
-        def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                keys = np.fromiter(map(_key, batch["word"]), np.uint64, len(batch))
-                out = io.BytesIO()
-                np.savez(out, keys=keys, lengths=batch["ids"].str.len().to_numpy(np.uint16), ids=np.concatenate(batch["ids"]).astype(np.int32))
-                name = f"{folder}/{keys[0]}-{len(keys)}.npz"
-                write_file(name, out.getvalue())
-                yield pd.DataFrame({"name": [name]})
-
-        stored = words.where(F.col("n") >= (least[-1] if least else 2**62)).select("word", "ids")
-        self.names = [r["name"] for r in stored.mapInPandas(store, "name string").collect()]
-
-    def table(self) -> tuple[np.ndarray, ...]:
-        """Sorted keys, where each word's ids begin, how many they are, and all ids."""
-        if self.folder not in self.loaded:
-            self.loaded.clear()
-            files = [np.load(io.BytesIO(read_file(n))) for n in self.names]
-            keys, lengths, ids = (np.concatenate([np.zeros(0, t), *(f[k] for f in files)]) for k, t in (("keys", np.uint64), ("lengths", np.uint16), ("ids", np.int32)))
-            order = np.argsort(keys)
-            begins = np.cumsum(lengths, dtype=np.int64) - lengths
-            self.loaded[self.folder] = keys[order], begins[order], lengths[order], ids
-        return self.loaded[self.folder]
-
-    def find(self, words: list[str]) -> list[np.ndarray | None]:
-        keys, begins, lengths, ids = self.table()
-        wanted = np.fromiter(map(_key, words), np.uint64, len(words))
-        at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-        if not len(keys):
-            return [None] * len(words)
-        return [ids[b : b + n] if same else None for b, n, same in zip(begins[at].tolist(), lengths[at].tolist(), keys[at] == wanted)]
-
-
 def encode(docs: DataFrame, model_file: str, id: str = "doc_id", text: str = "text", most: int = MAX_STORED) -> DataFrame:
     """``id, text, ids`` for every row of ``docs``."""
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     words = encode_words(word_table(docs), model_file).checkpoint()
-    stored = StoredWords(words, most)
+    stored = StoredWords(words, "ids", np.int32, most)
     rest = F.lit(None).cast("array<struct<word: string, ids: array<int>>>")
     if stored.complete:
         docs = docs.withColumn("rest", rest)

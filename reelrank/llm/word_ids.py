@@ -1,14 +1,23 @@
-"""Token ids of texts, put together from those of their words."""
+"""What is known of texts word by word: token ids, and stored tables of words."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.llm.files import new_folder, read_file, write_file
 
 #: Distinct words whose ids a task keeps.
 MAX_WORDS = 400_000
+#: Most words in a table that every task loads; about 30 bytes each.
+MAX_STORED = 4_000_000
 
 
 class WordIds:
@@ -44,3 +53,54 @@ class WordIds:
         lengths, ends = self.lengths[at], np.cumsum(self.lengths[at])
         begins = (np.cumsum(self.lengths) - self.lengths)[at]
         return self.ids[np.repeat(begins - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)], lengths
+
+
+def _key(word: str) -> int:
+    return xxhash.xxh64_intdigest(word.encode())
+
+
+class StoredWords:
+    """An array for each of the most frequent words, in files that tasks load once per process."""
+
+    loaded: dict[str, tuple[np.ndarray, ...]] = {}
+
+    def __init__(self, words: DataFrame, values: str, kind: type, most: int = MAX_STORED):
+        """``words`` has ``word, n`` and the array column ``values``, of numbers of ``kind``."""
+        self.kind = kind
+        self.folder = new_folder(words.sparkSession, "word-ids")
+        folder = self.folder
+        sizes = words.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()
+        total = np.cumsum([r["count"] for r in sizes])
+        self.complete = not len(total) or total[-1] <= most
+        least = [2 ** r["size"] for r, t in zip(sizes, total) if t <= most]
+
+        def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                keys = np.fromiter(map(_key, batch["word"]), np.uint64, len(batch))
+                out = io.BytesIO()
+                np.savez(out, keys=keys, lengths=batch["values"].str.len().to_numpy(np.uint16), values=np.concatenate(batch["values"]).astype(kind))
+                name = f"{folder}/{keys[0]}-{len(keys)}.npz"
+                write_file(name, out.getvalue())
+                yield pd.DataFrame({"name": [name]})
+
+        stored = words.where(F.col("n") >= (least[-1] if least else 2**62)).select("word", F.col(values).alias("values"))
+        self.names = [r["name"] for r in stored.mapInPandas(store, "name string").collect()]
+
+    def table(self) -> tuple[np.ndarray, ...]:
+        """Sorted keys, where each word's values begin, how many they are, and all values."""
+        if self.folder not in self.loaded:
+            self.loaded.clear()
+            files = [np.load(io.BytesIO(read_file(n))) for n in self.names]
+            keys, lengths, values = (np.concatenate([np.zeros(0, t), *(f[k] for f in files)]) for k, t in (("keys", np.uint64), ("lengths", np.uint16), ("values", self.kind)))
+            order = np.argsort(keys)
+            begins = np.cumsum(lengths, dtype=np.int64) - lengths
+            self.loaded[self.folder] = keys[order], begins[order], lengths[order], values
+        return self.loaded[self.folder]
+
+    def find(self, words: list[str]) -> list[np.ndarray | None]:
+        keys, begins, lengths, values = self.table()
+        wanted = np.fromiter(map(_key, words), np.uint64, len(words))
+        at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+        if not len(keys):
+            return [None] * len(words)
+        return [values[b : b + n] if same else None for b, n, same in zip(begins[at].tolist(), lengths[at].tolist(), keys[at] == wanted)]
