@@ -20,16 +20,15 @@ RENTAL_COLUMNS = [
 def latest_rentals(rental: DataFrame) -> DataFrame:
     """Each rental_id once, in its latest version (all columns of ``rental`` kept).
 
-    A ``max_by`` aggregate keyed by rental: map tasks combine versions before
-    the shuffle, and only the columns the caller selected travel. Versions
-    sharing ``last_update`` are copies, so any of them is the state.
+    A ``max_by`` per column, keyed by rental: map tasks combine versions by
+    hashing before the shuffle, without a sort, and only the columns the caller
+    selected travel. Versions sharing ``last_update`` are copies, so any of them
+    is the state.
     """
     rest = [c for c in rental.columns if c not in ("rental_id", "last_update")]
-    state = F.struct(*[F.col(c) for c in rest])
     return (
         rental.groupBy("rental_id")
-        .agg(F.max("last_update").alias("last_update"), F.max_by(state, "last_update").alias("_s"))
-        .select("rental_id", *[F.col(f"_s.{c}").alias(c) for c in rest], "last_update")
+        .agg(F.max("last_update").alias("last_update"), *[F.max_by(c, "last_update").alias(c) for c in rest])
         .select(*rental.columns)
     )
 

@@ -487,6 +487,14 @@ def rental_feed_ingest(spark, base, store: str | None = None):
     return VersionedTable(spark, f"{store}/rental_state").commit(valid, 1)
 
 
+def _input_key(spark, base, cutoff: dt.datetime) -> str:
+    """Names stored state after the tables and the cutoff it was built from."""
+    from reelrank.sources.store import artifact_key
+    from reelrank.sources.tables import TABLE_NAMES
+
+    return artifact_key(spark, [f"{base.rstrip('/')}/{t}.parquet" for t in TABLE_NAMES], {"cutoff": cutoff})
+
+
 def rental_state_upsert(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF, store: str | None = None):
     """Merge the records at or after ``cutoff`` into the state built from the
     earlier ones, by rental id; returns the merged state with each row's change."""
@@ -495,7 +503,7 @@ def rental_state_upsert(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF, store
 
     store = _store(spark, store)
     rental = Shop(spark, base).tables.rental
-    table = VersionedTable(spark, f"{store}/rental_state_upsert/{cutoff:%Y%m%dT%H%M%S}")
+    table = VersionedTable(spark, f"{store}/rental_state_upsert/{_input_key(spark, base, cutoff)}")
     existing = table.read(at_most=1)
     if existing is None:
         existing = table.commit(
@@ -518,7 +526,7 @@ def recommendations_incremental_merge(spark, base, cutoff: dt.datetime = DEFAULT
     rental = shop.tables.rental
     earlier = rental.where(F.col("last_update") < F.lit(cutoff))
     batch = rental.where(F.col("last_update") >= F.lit(cutoff))
-    table = VersionedTable(spark, f"{store}/recommendations_incremental/{cutoff:%Y%m%dT%H%M%S}")
+    table = VersionedTable(spark, f"{store}/recommendations_incremental/{_input_key(spark, base, cutoff)}")
     stored = table.read(at_most=1)
     if stored is None:
         before = shop.with_rental(earlier)
@@ -532,12 +540,12 @@ def recommendations_incremental_merge(spark, base, cutoff: dt.datetime = DEFAULT
 # ---------------------------------------------------------------- streaming
 
 def _stream(spark, base, outputs, name, source=None, store=None, files_per_batch=None):
-    import uuid
+    import hashlib
 
     from reelrank.streaming import rentals as streams
 
     source = source or f"{base.rstrip('/')}/rental*.parquet"
-    store = store or f"{_store(spark, None)}/streams/{name}-{uuid.uuid4().hex[:8]}"
+    store = store or f"{_store(spark, None)}/streams/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
     return streams.run(spark, base, source, store, outputs, files_per_batch)
 
 

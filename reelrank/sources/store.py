@@ -107,7 +107,7 @@ def _path_fingerprint(spark: SparkSession, path: str) -> list:
         meta = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
         row = meta.agg(
             F.count(F.lit(1)).alias("files"),
-            F.sum(F.xxhash64("path", "modificationTime", "length")).alias("h"),
+            F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")).alias("h"),
         ).collect()[0]
         return [path, row["files"], str(row["h"])]
     except AnalysisException:

@@ -10,7 +10,7 @@ from reelrank.operators.rentals import latest_rentals
 from reelrank.operators.state import merge_rental_state
 from reelrank.plans import jobs
 from reelrank.sources.export import export_csv, read_export
-from reelrank.sources.store import VersionedTable, materialize
+from reelrank.sources.store import VersionedTable, input_fingerprint, materialize
 from tests.compare import rows_of_spark
 
 
@@ -93,3 +93,26 @@ def test_stream_restart_gives_batch_result(spark, sf01, stop_after):
     final = streams.run(spark, sf01, feed, store, outputs, files_per_batch=1)
     assert rows_of_spark(final["customer_profiles"]) == rows_of_spark(jobs.customer_profiles(spark, sf01))
     assert rows_of_spark(final["customer_seeds"]) == rows_of_spark(jobs.customer_seeds(spark, sf01))
+
+
+def test_stored_state_follows_the_dataset(spark, data_dir):
+    store = tempfile.mkdtemp(prefix="two-sets-")
+    for name in ("sf0.001", "sf0.01"):
+        base = f"{data_dir}/{name}"
+        rental = spark.read.parquet(f"{base}/rental.parquet")
+        state = jobs.rental_state_upsert(spark, base, store=store)
+        assert state.count() == rental.select("rental_id").distinct().count()
+
+
+def test_fingerprint_of_many_files(spark):
+    folder = tempfile.mkdtemp(prefix="files-") + "/table"
+    spark.range(64).repartition(32).write.parquet(folder)
+    first = input_fingerprint(spark, [folder])
+    assert first == input_fingerprint(spark, [folder])
+    spark.range(1).write.mode("append").parquet(folder)
+    assert first != input_fingerprint(spark, [folder])
+
+
+def test_rental_state_needs_no_sort(spark, sf01):
+    plan = latest_rentals(spark.read.parquet(f"{sf01}/rental.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
