@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.files import slices
-from reelrank.llm.word_ids import MAX_STORED, MAX_WORDS, StoredWords, WordIds
+from reelrank.llm.word_ids import FEW_WORDS, MAX_STORED, MAX_WORDS, StoredWords, WordIds
 
 SPACE = "▁"
 MAX_CHARS = 60
@@ -105,7 +105,7 @@ def encode_words(words: DataFrame, model_file: str) -> DataFrame:
 def encode(docs: DataFrame, model_file: str, id: str = "doc_id", text: str = "text", most: int = MAX_STORED) -> DataFrame:
     """``id, text, ids`` for every row of ``docs``."""
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    words = encode_words(word_table(docs), model_file).checkpoint()
+    words = encode_words(word_table(docs).checkpoint(), model_file).checkpoint()
     stored = StoredWords(words, "ids", np.int32, most)
     rest = F.lit(None).cast("array<struct<word: string, ids: array<int>>>")
     if stored.complete:
@@ -128,7 +128,7 @@ def encode(docs: DataFrame, model_file: str, id: str = "doc_id", text: str = "te
 
     def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         others: dict[str, list[int]] = {}
-        encoder = WordIds(split_words, lambda new: [others[w] if x is None else x for w, x in zip(new, stored.find(new))])
+        encoder = WordIds(split_words, lambda new: [others[w] if x is None else x for w, x in zip(new, stored.find(new))], FEW_WORDS)
         for part in slices(batches):
             others.clear()
             others.update((r["word"], r["ids"]) for rows in part["rest"] if rows is not None for r in rows)

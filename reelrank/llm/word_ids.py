@@ -16,6 +16,8 @@ from reelrank.llm.files import new_folder, read_file, write_file
 
 #: Distinct words whose ids a task keeps.
 MAX_WORDS = 400_000
+#: Those it keeps where a stored table has them all.
+FEW_WORDS = 100_000
 #: Most words in a table that every task loads; about 30 bytes each.
 MAX_STORED = 4_000_000
 
@@ -23,8 +25,8 @@ MAX_STORED = 4_000_000
 class WordIds:
     """Asks ``encode`` for the ids of each word that ``split`` finds, once."""
 
-    def __init__(self, split: Callable, encode: Callable):
-        self.split, self.encode_new = split, encode
+    def __init__(self, split: Callable, encode: Callable, most: int = MAX_WORDS):
+        self.split, self.encode_new, self.most = split, encode, most
         self._forget()
 
     def _forget(self) -> None:
@@ -41,7 +43,7 @@ class WordIds:
 
     def encode(self, words: list) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each word."""
-        if len(self.number) > MAX_WORDS:
+        if len(self.number) > self.most:
             self._forget()
         new = list(set(words) - self.number.keys())
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
@@ -90,10 +92,14 @@ class StoredWords:
         """Sorted keys, where each word's values begin, how many they are, and all values."""
         if self.folder not in self.loaded:
             self.loaded.clear()
-            files = [np.load(io.BytesIO(read_file(n))) for n in self.names]
-            keys, lengths, values = (np.concatenate([np.zeros(0, t), *(f[k] for f in files)]) for k, t in (("keys", np.uint64), ("lengths", np.uint16), ("values", self.kind)))
+            parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint16), np.zeros(0, self.kind))]
+            for name in self.names:
+                with np.load(io.BytesIO(read_file(name))) as file:
+                    parts.append((file["keys"], file["lengths"], file["values"]))
+            keys, lengths, values = map(np.concatenate, zip(*parts))
+            del parts
             order = np.argsort(keys)
-            begins = np.cumsum(lengths, dtype=np.int64) - lengths
+            begins = np.cumsum(lengths, dtype=np.uint32) - lengths
             self.loaded[self.folder] = keys[order], begins[order], lengths[order], values
         return self.loaded[self.folder]
 
