@@ -18,8 +18,8 @@ from reelrank.llm.files import new_folder, read_file, write_file
 MAX_WORDS = 400_000
 #: Those it keeps where a stored table has them all.
 FEW_WORDS = 100_000
-#: Most words in a table that every task loads; about 30 bytes each.
-MAX_STORED = 4_000_000
+#: Most words in a table that every task loads; about 40 bytes each, twice that while loading.
+MAX_STORED = 1_000_000
 
 
 class WordIds:
