@@ -12,7 +12,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -58,3 +61,13 @@ def slices(batches: Iterator[pd.DataFrame], text: str = "text", chars: int = 2_0
     for batch in batches:
         for _, part in batch.groupby(batch[text].str.len().fillna(0).cumsum() // chars):
             yield part
+
+
+def arrow_slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Like ``slices``, for Arrow batches and about ``size`` bytes; nothing is copied."""
+    for batch in batches:
+        block = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
+        for begin, end in zip(cuts, cuts[1:]):
+            if end > begin:
+                yield batch.slice(begin, end - begin)

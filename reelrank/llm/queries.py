@@ -92,9 +92,7 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = sentence_pieces.encode(_table(spark, base, "documents"), model)
-    return sentence_pieces.decode(encoded, model).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "restored")
 
 
 def page_archives(spark: SparkSession, base: str) -> DataFrame:

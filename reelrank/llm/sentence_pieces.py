@@ -18,17 +18,17 @@ does. Characters without a piece become their UTF-8 bytes. Words longer than
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.files import slices
-from reelrank.llm.word_ids import FEW_WORDS, MAX_STORED, MAX_WORDS, StoredWords, WordIds
+from reelrank.llm.files import arrow_slices
+from reelrank.llm.word_ids import FEW_WORDS, MAX_STORED, StoredWords, WordIds, count_words
 
 SPACE = "▁"
 MAX_CHARS = 60
@@ -56,22 +56,6 @@ def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
     return spark.createDataFrame(rows, "piece string, id int, place double")
 
 
-def word_table(docs: DataFrame) -> DataFrame:
-    """``word, n`` for the distinct words of ``docs.text``."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[str] = Counter()
-        for part in slices(batches):
-            for text in part["text"]:
-                counts.update(split_words(text))
-            if len(counts) > MAX_WORDS:
-                yield pd.DataFrame(counts.items(), columns=["word", "n"], dtype=object)
-                counts.clear()
-        yield pd.DataFrame(counts.items(), columns=["word", "n"], dtype=object)
-
-    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
 def encode_words(words: DataFrame, model_file: str) -> DataFrame:
     """``word, n, ids`` for distinct words."""
     pieces = piece_table(words.sparkSession, model_file)
@@ -103,50 +87,62 @@ def encode_words(words: DataFrame, model_file: str) -> DataFrame:
 
 
 def encode(docs: DataFrame, model_file: str, id: str = "doc_id", text: str = "text", most: int = MAX_STORED) -> DataFrame:
-    """``id, text, ids`` for every row of ``docs``."""
+    """``id, ids, restored`` for every row of ``docs``; ``restored`` tells whether the ids decode to the text."""
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    words = encode_words(word_table(docs).checkpoint(), model_file).checkpoint()
+    words = encode_words(count_words(docs, split_words).checkpoint(), model_file).checkpoint()
     stored = StoredWords(words, "ids", np.int32, most)
     rest = F.lit(None).cast("array<struct<word: string, ids: array<int>>>")
     if stored.complete:
         docs = docs.withColumn("rest", rest)
     else:
-        def missing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                found = []
-                for row, value in zip(batch["row"], batch["text"]):
-                    own = list(set(split_words(value)))
-                    found += [(row, w) for w, ids in zip(own, stored.find(own)) if ids is None]
-                if found:
-                    yield pd.DataFrame(found, columns=["row", "word"], dtype=object)
+        def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in arrow_slices(batches):
+                rows, words = [], []
+                for row, value in zip(part["row"].to_pylist(), part["text"]):
+                    own = list(set(split_words(value.as_py())))
+                    absent = [w for w, ids in zip(own, stored.find(own)) if ids is None]
+                    rows += [row] * len(absent)
+                    words += absent
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.string()), pa.array(words, pa.string())], ["row", "word"])
 
         # A document is known by its text here: ids may be NULL or repeat.
         docs = docs.withColumn("row", F.sha2("text", 256))
-        others = docs.select("row", "text").where("text IS NOT NULL").mapInPandas(missing, "row string, word string").distinct()
+        others = docs.select("row", "text").where("text IS NOT NULL").mapInArrow(missing, "row string, word string").distinct()
         found = others.join(words, "word").groupBy("row").agg(F.collect_list(F.struct("word", "ids")).alias("rest"))
         docs = docs.join(found, "row", "left").drop("row")
 
-    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kind = docs.schema["id"].dataType.simpleString()
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others: dict[str, list[int]] = {}
         encoder = WordIds(split_words, lambda new: [others[w] if x is None else x for w, x in zip(new, stored.find(new))], FEW_WORDS)
-        for part in slices(batches):
+        text_of = decoder(model_file)
+        for part in arrow_slices(batches):
             others.clear()
-            others.update((r["word"], r["ids"]) for rows in part["rest"] if rows is not None for r in rows)
-            ids, lengths = encoder(part["text"].tolist())
-            yield pd.DataFrame({"id": part["id"].to_numpy(), "text": part["text"].to_numpy(object), "ids": np.split(ids.astype(np.int32), np.cumsum(lengths)[:-1])})
+            others.update((r["word"], r["ids"]) for rows in part["rest"] if rows.is_valid for r in rows.as_py())
+            texts = part["text"].to_pylist()
+            ids, lengths = encoder(texts)
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            restored = [text_of(ids[a:b].tolist()) == (t or "") for t, a, b in zip(texts, ends, ends[1:])]
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            yield pa.RecordBatch.from_arrays([part["id"], lists, pa.array(restored, pa.bool_())], ["id", "ids", "restored"])
+
+    return docs.mapInArrow(assemble, f"id {kind}, ids array<int>, restored boolean").withColumnRenamed("id", id)
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(assemble, f"id {kind}, text string, ids array<int>").withColumnRenamed("id", id)
+
+def decoder(model_file: str) -> Callable[[list[int]], str]:
+    """A function from ids to their text."""
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    pieces = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else p.replace(SPACE, " ").encode()
+              for i, p in enumerate(model.id_to_piece(list(range(model.get_piece_size()))))]
+    return lambda ids: b"".join(map(pieces.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 def decode(df: DataFrame, model_file: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
-    """Add ``name``, the text that the ids in ``ids`` stand for."""
+    """Add ``name``, the text that the ids in ``ids`` stand for; NULL for NULL."""
 
     @F.pandas_udf("string")
     def apply(values: pd.Series) -> pd.Series:
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        pieces = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else p.replace(SPACE, " ").encode()
-                  for i, p in enumerate(model.id_to_piece(list(range(model.get_piece_size()))))]
-        return values.map(lambda v: b"".join(map(pieces.__getitem__, v)).decode(errors="replace")[1:], na_action="ignore")
+        return values.map(decoder(model_file), na_action="ignore")
 
     return df.withColumn(name, apply(ids))

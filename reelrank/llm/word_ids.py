@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import io
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.files import new_folder, read_file, write_file
+from reelrank.llm.files import arrow_slices, new_folder, read_file, write_file
 
 #: Distinct words whose ids a task keeps.
 MAX_WORDS = 400_000
+#: Distinct words that a task counts before it hands them on.
+MAX_COUNTED = 150_000
 #: Those it keeps where a stored table has them all.
 FEW_WORDS = 100_000
 #: Most words in a table that every task loads; about 40 bytes each, twice that while loading.
@@ -57,6 +61,31 @@ class WordIds:
         return self.ids[np.repeat(begins - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)], lengths
 
 
+def count_words(docs: DataFrame, split: Callable[[str | None], list[str]]) -> DataFrame:
+    """``word, n`` for the distinct words that ``split`` finds in ``docs.text``.
+
+    Where ``docs`` has a column ``learn``, words of other rows are listed but not counted.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+        for part in arrow_slices(batches):
+            for text, learn in zip(part["text"], part["learn"].to_pylist()):
+                words = split(text.as_py())
+                counts.update(words if learn else dict.fromkeys(words, 0))
+            if len(counts) > MAX_COUNTED:
+                yield counted()
+                counts.clear()
+        yield counted()
+
+    learn = F.col("learn") if "learn" in docs.columns else F.lit(True)
+    return docs.select("text", learn.alias("learn")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def _key(word: str) -> int:
     return xxhash.xxh64_intdigest(word.encode())
 
