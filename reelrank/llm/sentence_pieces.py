@@ -27,11 +27,13 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.files import arrow_slices
+from reelrank.llm.files import arrow_slices, new_folder
 from reelrank.llm.word_ids import FEW_WORDS, MAX_STORED, StoredWords, WordIds, count_words
 
 SPACE = "▁"
 MAX_CHARS = 60
+#: Stands for the id of a character without a piece; ids are below.
+NO_PIECE = 2**24 - 1
 
 
 def split_words(text: str | None) -> list[str]:
@@ -49,47 +51,57 @@ def split_words(text: str | None) -> list[str]:
 
 
 def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
-    """``piece, id, place``; ``place`` orders the merges. Its size is the model's vocabulary."""
+    """``piece, merge``: the place of a piece in the order of merges, times 2 ** 36, plus its id.
+
+    The table's size is the model's vocabulary. Equal scores share a place.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    rows = [(model.id_to_piece(i), i, -model.get_score(i)) for i in range(model.get_piece_size())
-            if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i))]
-    return spark.createDataFrame(rows, "piece string, id int, place double")
+    known = [i for i in range(model.get_piece_size())
+             if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i))]
+    place = {score: n for n, score in enumerate(sorted({model.get_score(i) for i in known}, reverse=True))}
+    return spark.createDataFrame([(model.id_to_piece(i), place[model.get_score(i)] << 36 | i) for i in known], "piece string, merge long")
 
 
 def encode_words(words: DataFrame, model_file: str) -> DataFrame:
-    """``word, n, ids`` for distinct words."""
+    """``word, n, ids`` for distinct words of at most ``MAX_CHARS`` characters.
+
+    An edge is one number, so that edges sort fast and take little room: from the
+    highest bits on, the merge's place, the edge's start and length, and the piece's id
+    (``NO_PIECE``: the character's bytes). Words that arrive dealt out by ``word`` are not
+    shuffled again.
+    """
     pieces = piece_table(words.sparkSession, model_file)
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     first_byte, longest = model.piece_to_id("<0x00>"), max(len(model.id_to_piece(i)) for i in range(model.get_piece_size()))
     size = F.length("word")
-    starts = words.where(size <= MAX_CHARS).select("word", "n", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
-    parts = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, size))).alias("end"))
-    edges = parts.withColumn("piece", F.expr("substring(word, start + 1, end - start)")).join(
-        F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR end = start + 1")
-    of_bytes = f"transform(sequence(1, octet_length(piece)), i -> {first_byte} + int(conv(substring(hex(piece), 2 * i - 1, 2), 16, 10)))"
+    starts = words.select("word", "n", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
+    parts = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start")))).alias("size"))
+    edges = parts.withColumn("piece", F.expr("substring(word, start + 1, size)")).join(
+        F.broadcast(pieces), "piece", "left").where("merge IS NOT NULL OR size = 1")
     lattice = edges.selectExpr(
-        "word", "n", f"""struct(place, start, shiftleft(1L, start) | shiftleft(1L, end) AS ends,
-            shiftleft(1L, end) - shiftleft(1L, start + 1) AS inner,
-            if(id IS NULL, {of_bytes}, array(id)) AS ids) AS edge""",
-    ).groupBy("word").agg(F.first("n").alias("n"), F.array_sort(F.collect_list("edge")).alias("edges"))
+        "word", "n", f"coalesce(merge, {NO_PIECE}L) + shiftleft(bigint(start), 30) + shiftleft(bigint(size), 24) AS edge",
+    ).groupBy("word").agg(F.first("n").alias("n"), F.sort_array(F.collect_list("edge")).alias("edges"))
+    start, length = "int(shiftright(e, 30) & 63)", "int(shiftright(e, 24) & 63)"
+    ends = f"(shiftleft(1L, {start}) | shiftleft(1L, {start} + {length}))"
+    inner = f"(shiftleft(1L, {start} + {length}) - shiftleft(2L, {start}))"
     folded = lattice.withColumn("borders", F.expr(
-        """aggregate(edges, shiftleft(1L, length(word) + 1) - 1, (borders, e) ->
-            if(borders & e.ends = e.ends AND bit_count(borders & e.inner) = 1, borders & ~e.inner, borders))"""))
-    short = folded.selectExpr("word", "n", """flatten(transform(array_sort(transform(
-        filter(edges, e -> borders & e.ends = e.ends AND borders & e.inner = 0), e -> struct(e.start, e.ids))), e -> e.ids)) AS ids""")
-
-    @F.pandas_udf("array<int>")
-    def by_library(long_words: pd.Series) -> pd.Series:
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        return pd.Series([model.encode(w[1:]) for w in long_words])
-
-    return short.unionByName(words.where(size > MAX_CHARS).select("word", "n", by_library("word").alias("ids")))
+        f"""aggregate(filter(edges, e -> {length} > 1), shiftleft(1L, length(word) + 1) - 1, (borders, e) ->
+            if(borders & {ends} = {ends} AND bit_count(borders & {inner}) = 1, borders & ~{inner}, borders))"""))
+    char = f"substring(word, {start} + 1, 1)"
+    of_bytes = f"transform(sequence(1, octet_length({char})), i -> {first_byte} + int(conv(substring(hex({char}), 2 * i - 1, 2), 16, 10)))"
+    path = f"array_sort(transform(filter(edges, e -> borders & {ends} = {ends} AND borders & {inner} = 0), e -> e & {2**36 - 1}L))"
+    return folded.selectExpr("word", "n", f"{path} AS path").selectExpr("word", "n", f"""if(
+        exists(path, e -> e & {NO_PIECE} = {NO_PIECE}),
+        flatten(transform(path, e -> if(e & {NO_PIECE} = {NO_PIECE}, {of_bytes}, array(int(e & {NO_PIECE}))))),
+        transform(path, e -> int(e & {NO_PIECE}))) AS ids""")
 
 
 def encode(docs: DataFrame, model_file: str, id: str = "doc_id", text: str = "text", most: int = MAX_STORED) -> DataFrame:
     """``id, ids, restored`` for every row of ``docs``; ``restored`` tells whether the ids decode to the text."""
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    words = encode_words(count_words(docs, split_words).checkpoint(), model_file).checkpoint()
+    folder = new_folder(docs.sparkSession, "words")
+    encode_words(count_words(docs, split_words).where(F.length("word") <= MAX_CHARS), model_file).write.parquet(folder)
+    words = docs.sparkSession.read.parquet(folder)
     stored = StoredWords(words, "ids", np.int32, most)
     rest = F.lit(None).cast("array<struct<word: string, ids: array<int>>>")
     if stored.complete:
@@ -100,14 +112,15 @@ def encode(docs: DataFrame, model_file: str, id: str = "doc_id", text: str = "te
                 rows, words = [], []
                 for row, value in zip(part["row"].to_pylist(), part["text"]):
                     own = list(set(split_words(value.as_py())))
-                    absent = [w for w, ids in zip(own, stored.find(own)) if ids is None]
+                    absent = [w for w, ids in zip(own, stored.find(own)) if ids is None and len(w) <= MAX_CHARS]
                     rows += [row] * len(absent)
                     words += absent
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.string()), pa.array(words, pa.string())], ["row", "word"])
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(words, pa.string())], ["row", "word"])
 
-        # A document is known by its text here: ids may be NULL or repeat.
-        docs = docs.withColumn("row", F.sha2("text", 256))
-        others = docs.select("row", "text").where("text IS NOT NULL").mapInArrow(missing, "row string, word string").distinct()
+        # A document is known by its text here: ids may be NULL or repeat. Texts that
+        # share a hash get the words of both.
+        docs = docs.withColumn("row", F.xxhash64("text"))
+        others = docs.select("row", "text").where("text IS NOT NULL").mapInArrow(missing, "row long, word string").distinct()
         found = others.join(words, "word").groupBy("row").agg(F.collect_list(F.struct("word", "ids")).alias("rest"))
         docs = docs.join(found, "row", "left").drop("row")
 
@@ -115,7 +128,12 @@ def encode(docs: DataFrame, model_file: str, id: str = "doc_id", text: str = "te
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others: dict[str, list[int]] = {}
-        encoder = WordIds(split_words, lambda new: [others[w] if x is None else x for w, x in zip(new, stored.find(new))], FEW_WORDS)
+        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+
+        def ids_of(new: list[str]) -> list:
+            return [x if x is not None else others[w] if len(w) <= MAX_CHARS else model.encode(w[1:]) for w, x in zip(new, stored.find(new))]
+
+        encoder = WordIds(split_words, ids_of, FEW_WORDS)
         text_of = decoder(model_file)
         for part in arrow_slices(batches):
             others.clear()
