@@ -76,12 +76,23 @@ def score_pairs(pairs: DataFrame, features: DataFrame, profile: str = "content",
     return joined.select(*cols)
 
 
+#: Scores this close are equal; the smaller film id then comes first.
+TIE = 1e-12
+
+
 def top_k(scored: DataFrame, k: int = 5) -> DataFrame:
-    """Best ``k`` others per film: relevance descending, ties to the smaller id."""
-    w = Window.partitionBy("film_id").orderBy(F.col("relevance").desc(), F.col("other_film_id").asc())
+    """Best ``k`` others per film: relevance descending, ties to the smaller id.
+
+    Scores that follow each other within ``TIE`` form one level.
+    """
+    film = Window.partitionBy("film_id")
+    by_score = film.orderBy(F.col("relevance").desc(), F.col("other_film_id").asc())
+    apart = F.coalesce(F.lag("relevance").over(by_score) - F.col("relevance") > TIE, F.lit(False))
     return (
         scored.where(F.col("film_id") != F.col("other_film_id"))
-        .withColumn("rank", F.row_number().over(w))
+        .withColumn("_apart", apart.cast("int"))
+        .withColumn("_level", F.sum("_apart").over(by_score.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("rank", F.row_number().over(film.orderBy("_level", "other_film_id")))
         .where(F.col("rank") <= k)
         .select("film_id", F.col("rank").cast("int").alias("rank"),
                 F.col("other_film_id").alias("similar_film_id"), "relevance")
@@ -353,8 +364,9 @@ def similar_to(features: DataFrame, film_id: int, profile: str = "content", k: i
     """Score one film against the whole catalogue on request; its best ``k`` others.
 
     The query film's features (one row, one cast) become literals, so the
-    catalogue is scanned once with no join and the top ``k`` is a bounded
-    ordered take. A film outside the catalogue gives zero rows.
+    catalogue is scanned without a join: once for the best ``k`` scores, once for
+    the films that reach them, ties included. Both are bounded ordered takes. A film
+    outside the catalogue gives zero rows.
     """
     row = features.where(F.col("film_id") == F.lit(film_id)).select(*FEATURE_COLUMNS).limit(2).collect()
     schema = "film_id bigint, rank int, similar_film_id bigint, relevance double"
@@ -372,8 +384,16 @@ def similar_to(features: DataFrame, film_id: int, profile: str = "content", k: i
     y = {"id": F.col("film_id"), **{c: F.col(c) for c in ("category", "actors", "price", "length")}}
     scored = features.where(F.col("film_id") != F.lit(film_id)).select(
         F.col("film_id").alias("similar_film_id"), blend(pair_terms(profile, x, y), weights).alias("relevance"))
-    best = scored.orderBy(F.col("relevance").desc(), F.col("similar_film_id").asc()).limit(k)
-    w = Window.orderBy(F.col("relevance").desc(), F.col("similar_film_id").asc())
+    levels: list[float] = []
+    for r in scored.orderBy(F.col("relevance").desc()).limit(k).collect():
+        if levels and levels[-1] - r["relevance"] <= TIE:
+            levels[-1] = r["relevance"]
+        else:
+            levels.append(r["relevance"])
+    reached = sum((F.when(F.col("relevance") >= v - TIE, 1).otherwise(0) for v in levels), F.lit(0))
+    order = [F.col("_reached").desc(), F.col("similar_film_id").asc()]
+    best = scored.withColumn("_reached", reached).orderBy(*order).limit(k)
+    w = Window.orderBy(*order)
     return best.select(
         F.lit(film_id).cast("long").alias("film_id"),
         F.row_number().over(w).cast("int").alias("rank"),

@@ -1,7 +1,9 @@
 """Jobs: each takes a session and the folder of shop tables and returns a DataFrame.
 
-These are the entry points a scheduler or the ``reelrank`` command line runs.
-Parameters have the defaults described in each docstring.
+These are the entry points a scheduler runs. Parameters have the defaults described
+in each docstring. Profiles, seeds, features, neighbours and recommendations are
+stored tables: a job builds them once and reads them back until the shop's tables or
+the parameters change.
 """
 
 from __future__ import annotations
@@ -19,8 +21,12 @@ from reelrank.operators import recommend as rec
 from reelrank.operators import reports
 from reelrank.operators import rentals as rent
 from reelrank.plans.shop import Shop
+from reelrank.sources.store import default_store, materialize, version_path
+from reelrank.sources.tables import table_path
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
+#: Films drawn from the catalogue for each rented one when blend weights are fitted.
+OTHERS = 4
 
 RECOMMENDATION_SCHEMA = (
     "customer_id bigint, seed_film_id bigint, rank int, film_id bigint, title string, "
@@ -28,6 +34,38 @@ RECOMMENDATION_SCHEMA = (
 )
 
 
+RENTAL_TABLES = ("rental", "inventory", "film_category", "category", "patron")
+CATALOGUE_TABLES = ("film_list", "actor")
+
+
+def _artifacts(shop: Shop) -> dict:
+    """Stored tables by name: the shop tables each is built from, and its plan."""
+    return {
+        "customer_profiles": (RENTAL_TABLES, lambda: shop.profiles),
+        "customer_seeds": ((*RENTAL_TABLES, "film_list"), lambda: shop.seeds),
+        "film_features": (CATALOGUE_TABLES, lambda: shop.content_features),
+        "film_rejects": (("film_list",), lambda: cat.split_catalogue(shop.tables.film_list)[1]),
+        "film_neighbours": (CATALOGUE_TABLES, lambda: shop.neighbours("content")),
+        "film_neighbours_as_written": (CATALOGUE_TABLES, lambda: shop.neighbours("as_written")),
+    }
+
+
+def _materialize(shop: Shop, name: str, store: str | None, tables, build, seen: dict | None = None, **params):
+    """The stored table ``name`` for these tables and parameters, its key, and whether it was reused."""
+    paths = [table_path(shop.base, t) for t in tables]
+    params |= {"k": shop.k, "top": shop.top, "weights": shop.weights.key()}
+    return materialize(shop.spark, _store(shop.spark, store), name, paths, params, build, seen)
+
+
+def _stored(shop: Shop, name: str, store: str | None = None, seen: dict | None = None) -> DataFrame:
+    tables, build = _artifacts(shop)[name]
+    return _materialize(shop, name, store, tables, build, seen)[0]
+
+
+def _neighbour_table(profile: str) -> str:
+    return {"content": "film_neighbours", "as_written": "film_neighbours_as_written"}[profile]
+
+
 def _ids_frame(spark: SparkSession, ids, name: str = "customer_id") -> DataFrame:
     return spark.createDataFrame([(int(i),) for i in ids], f"{name} bigint")
 
@@ -68,14 +106,14 @@ def top_categories(spark, base):
     return Shop(spark, base).top_categories
 
 
-def customer_profiles(spark, base):
-    """One profile per customer: full name and ordered top categories."""
-    return Shop(spark, base).profiles
+def customer_profiles(spark, base, store: str | None = None):
+    """The profile table: each customer's full name and ordered top categories."""
+    return _stored(Shop(spark, base), "customer_profiles", store)
 
 
-def customer_seeds(spark, base):
-    """Each customer's seed: latest rental of a catalogue film in a top category."""
-    return Shop(spark, base).seeds
+def customer_seeds(spark, base, store: str | None = None):
+    """The seed table: each customer's latest rental of a catalogue film in a top category."""
+    return _stored(Shop(spark, base), "customer_seeds", store)
 
 
 def active_customers(spark, base):
@@ -140,9 +178,14 @@ def actor_multi_hot(spark, base):
     return cat.actor_multi_hot(shop.tables.film_list, shop.tables.actor, trim=True)
 
 
-def film_features(spark, base):
-    """One feature row per catalogue film: category, cast, price, length."""
-    return Shop(spark, base).content_features
+def film_features(spark, base, store: str | None = None):
+    """The feature table: category, cast, price and length of each catalogue film.
+
+    Rows whose FID occurs more than once are stored beside it, as ``film_rejects``.
+    """
+    shop, seen = Shop(spark, base), {}
+    _stored(shop, "film_rejects", store, seen)
+    return _stored(shop, "film_features", store, seen)
 
 
 def film_catalogue_validation(spark, base):
@@ -162,14 +205,14 @@ def film_details(spark, base, film_ids=(1, 2, 3, 4, 5)):
 
 # --------------------------------------------------------------- neighbours
 
-def film_neighbours(spark, base):
-    """Each film's five best other films under the content score."""
-    return Shop(spark, base).neighbours("content")
+def film_neighbours(spark, base, store: str | None = None):
+    """The neighbour table: each film's five best other films under the content score."""
+    return _stored(Shop(spark, base), "film_neighbours", store)
 
 
-def film_neighbours_as_written(spark, base):
-    """Each film's five best other films under the literal score."""
-    return Shop(spark, base).neighbours("as_written")
+def film_neighbours_as_written(spark, base, store: str | None = None):
+    """The neighbour table under the literal score."""
+    return _stored(Shop(spark, base), "film_neighbours_as_written", store)
 
 
 def similar_films(spark, base, film_id: int | None = None):
@@ -186,11 +229,11 @@ def similar_films_as_written(spark, base, film_id: int | None = None):
     return nb.similar_to(shop.literal_features, film_id, "as_written", shop.k, shop.weights)
 
 
-def neighbour_lookup(spark, base, film_id: int | None = None):
-    """The neighbour rows of one film, best first."""
+def neighbour_lookup(spark, base, film_id: int | None = None, store: str | None = None):
+    """The stored neighbour rows of one film, best first."""
     shop = Shop(spark, base)
     film_id = shop.default_film() if film_id is None else film_id
-    return shop.neighbours("content").where(F.col("film_id") == F.lit(film_id))
+    return _stored(shop, "film_neighbours", store).where(F.col("film_id") == F.lit(film_id))
 
 
 def mutual_neighbours(spark, base):
@@ -213,16 +256,28 @@ def neighbour_score_quantiles_approx(spark, base):
 
 # ---------------------------------------------------------- recommendations
 
-def recommend_all(spark, base, customer_ids=None, profile: str = "content"):
-    """Every listed customer's seed neighbours (default: everyone with a rental)."""
-    shop = Shop(spark, base)
-    customers = shop.renters() if customer_ids is None else _ids_frame(spark, customer_ids)
-    return shop.recommendations(profile, customers)
+def recommend_all(spark, base, customer_ids=None, profile: str = "content", store: str | None = None):
+    """The recommendation table: every listed customer's seed neighbours.
+
+    By default everyone with a seed is listed. Seeds and neighbours come from their
+    stored tables.
+    """
+    shop, seen = Shop(spark, base), {}
 
+    def build() -> DataFrame:
+        seeds = _stored(shop, "customer_seeds", store, seen)
+        if customer_ids is not None:
+            seeds = rec.restrict_customers(seeds, _ids_frame(spark, customer_ids))
+        return rec.recommend(seeds, _stored(shop, _neighbour_table(profile), store, seen), shop.titles)
 
-def recommend_all_as_written(spark, base, customer_ids=None):
+    listed = None if customer_ids is None else sorted({int(i) for i in customer_ids})
+    return _materialize(shop, "recommendations", store, (*RENTAL_TABLES, *CATALOGUE_TABLES), build, seen,
+                        profile=profile, customers=listed)[0]
+
+
+def recommend_all_as_written(spark, base, customer_ids=None, store: str | None = None):
     """recommend_all under the literal score."""
-    return recommend_all(spark, base, customer_ids, "as_written")
+    return recommend_all(spark, base, customer_ids, "as_written", store)
 
 
 def recommend_for_customer(spark, base, customer_id: int | None = None, profile: str = "content"):
@@ -400,7 +455,6 @@ def rental_validation_report(spark, base):
 # -------------------------------------------------------- storage and loads
 
 def _store(spark, store):
-    from reelrank.sources.store import default_store
     return store or default_store(spark)
 
 
@@ -408,24 +462,11 @@ def artifact_materialize(spark, base, store: str | None = None):
     """Store profiles, features and neighbours once; reuse them while inputs and
     parameters are unchanged. Returns one row per artifact with its key, path,
     row count and whether the stored copy was reused."""
-    from reelrank.sources.store import materialize, version_path
-    from reelrank.sources.tables import table_path
-
     store = _store(spark, store)
     shop = Shop(spark, base)
-    rental_inputs = [table_path(base, t) for t in
-                     ("rental", "inventory", "film_category", "category", "patron")]
-    catalogue_inputs = [table_path(base, t) for t in ("film_list", "actor")]
-    params = {"k": shop.k, "top": shop.top, "weights": shop.weights.key()}
-    plans = [
-        ("customer_profiles", rental_inputs, lambda: shop.profiles),
-        ("film_features", catalogue_inputs, lambda: shop.content_features),
-        ("film_neighbours", catalogue_inputs, lambda: shop.neighbours("content")),
-        ("film_neighbours_as_written", catalogue_inputs, lambda: shop.neighbours("as_written")),
-    ]
     rows, seen = [], {}
-    for name, inputs, build in plans:
-        table, key, reused = materialize(spark, store, name, inputs, params, build, seen)
+    for name, (tables, build) in _artifacts(shop).items():
+        table, key, reused = _materialize(shop, name, store, tables, build, seen)
         rows.append((name, key, version_path(spark, f"{store}/{name}", key), table.count(), reused))
     return spark.createDataFrame(
         rows, "artifact string, version_key string, path string, row_count bigint, reused boolean")
@@ -665,26 +706,32 @@ def next_category_prediction(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF,
 
 def blend_weight_fit(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF):
     """Fit the four blend weights so that scores from each customer's seed before
-    ``cutoff`` predict the films they rent after it."""
+    ``cutoff`` tell the films they rent after it from others.
+
+    For each film rented later, ``OTHERS`` films are drawn from the whole catalogue,
+    whatever their score; those that the customer also rented count as rented.
+    """
     from reelrank.operators.learn import TERMS, fit_blend_weights
 
     shop = Shop(spark, base)
     state = rent.latest_rentals(shop.rental)
     before = shop.with_rental(state.where(F.col("rental_date") < F.lit(cutoff)))
-    after = rent.rentals_with_films(state.where(F.col("rental_date") >= F.lit(cutoff)),
-                                    shop.tables.inventory).where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "film_id").distinct().withColumn("label", F.lit(1.0))
+    after = rent.rentals_with_films(state.where(F.col("rental_date") >= F.lit(cutoff)), shop.tables.inventory)
+    after = after.where(F.col("customer_id").isNotNull()).select("customer_id", F.col("film_id").alias("other_film_id")).distinct()
     feats = shop.content_features
-    candidates = nb.content_candidates(feats, shop.k, shop.weights)
-    pairs = before.seeds.select("customer_id", F.col("seed_film_id").alias("film_id")).join(
-        candidates, "film_id")
-    scored = nb.score_pairs(candidates, feats, "content", shop.weights, with_terms=True)
-    examples = pairs.join(scored, ["film_id", "other_film_id"]).select(
-        "customer_id", F.col("other_film_id").alias("rented_film"), *TERMS).join(
-        after.withColumnRenamed("film_id", "rented_film"), ["customer_id", "rented_film"], "left"
-    ).withColumn("label", F.coalesce("label", F.lit(0.0)))
-    return fit_blend_weights(examples)
-
+    films = with_position(feats.select("film_id"), [F.col("film_id").asc()]).select(
+        F.col("position").cast("long").alias("position"), F.col("film_id").alias("other_film_id"))
+    first, size = films.agg(F.min("position"), F.count(F.lit(1))).collect()[0]
+    drawn = after.select("customer_id", F.explode(F.transform(
+        F.sequence(F.lit(1), F.lit(OTHERS)),
+        lambda i: F.pmod(F.xxhash64("customer_id", "other_film_id", i), F.lit(max(size, 1))) + F.lit(first or 0))).alias("position"))
+    others = drawn.join(films, "position").select("customer_id", "other_film_id").distinct().join(
+        after, ["customer_id", "other_film_id"], "left_anti")
+    examples = after.withColumn("label", F.lit(1.0)).unionByName(others.withColumn("label", F.lit(0.0)))
+    pairs = before.seeds.select("customer_id", F.col("seed_film_id").alias("film_id")).join(examples, "customer_id").where(
+        F.col("film_id") != F.col("other_film_id")).select("film_id", "other_film_id", "label")
+    scored = nb.score_pairs(pairs.select("film_id", "other_film_id").distinct(), feats, "content", shop.weights, with_terms=True)
+    return fit_blend_weights(pairs.join(scored, ["film_id", "other_film_id"]).select("label", *TERMS))
 
 
 def late_rental_rows(spark, base, threshold_seconds: int = 86_400):

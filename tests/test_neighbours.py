@@ -71,3 +71,9 @@ def test_approximate_neighbours_meet_recall(spark, data_dir):
     best = exact.where("rank = 1").select("film_id", F.col("relevance").alias("e")).join(
         approx.where("rank = 1").select("film_id", F.col("relevance").alias("a")), "film_id")
     assert best.where(F.col("a") < 0.99 * F.col("e")).count() == 0
+
+
+def test_nearly_equal_scores_go_to_the_smaller_id(spark):
+    rows = [(1, 9, 0.5 + 4e-13), (1, 4, 0.5), (1, 3, 0.5 - 4e-13), (1, 2, 0.4), (1, 8, 0.9)]
+    best = nb.top_k(spark.createDataFrame(rows, "film_id long, other_film_id long, relevance double"), 4)
+    assert [r["similar_film_id"] for r in best.orderBy("rank").collect()] == [8, 3, 4, 9]

@@ -116,3 +116,21 @@ def test_fingerprint_of_many_files(spark):
 def test_rental_state_needs_no_sort(spark, sf01):
     plan = latest_rentals(spark.read.parquet(f"{sf01}/rental.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
+
+
+def test_jobs_store_their_tables_and_reuse_them(spark, data_dir):
+    base, store = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="jobs-")
+    built = jobs.recommend_all(spark, base, store=store)
+    assert built.inputFiles() == jobs.recommend_all(spark, base, store=store).inputFiles()
+    assert all(f.startswith(f"file://{store}/recommendations/") for f in built.inputFiles())
+    one = built.select("customer_id").first()[0]
+    assert rows_of_spark(jobs.recommend_all(spark, base, [one, -1], store=store)) == rows_of_spark(built.where(F.col("customer_id") == one))
+    reused = {r["artifact"]: r["reused"] for r in jobs.artifact_materialize(spark, base, store=store).collect()}
+    assert reused["customer_seeds"] and reused["film_neighbours"] and not reused["customer_profiles"]
+    assert jobs.customer_profiles(spark, base, store=store).count() > 0
+    assert jobs.film_features(spark, base, store=store).count() > 0
+
+
+def test_blend_weights_are_shares(spark, sf01):
+    fitted = {r["term"]: r["weight"] for r in jobs.blend_weight_fit(spark, sf01).collect()}
+    assert len(fitted) == 4 and abs(sum(fitted.values()) - 1) < 1e-9 and min(fitted.values()) >= 0
