@@ -44,6 +44,20 @@ def test_classifier_on_held_out_texts(labelled, module, score, label):
     assert right >= 0.95 * tested.count() > 0
 
 
+def test_toxic_phrase_of_ordinary_words(spark):
+    # Made up for the test: "grey" and "goose" are in all texts, but side by side in toxic ones only.
+    rng = random.Random(3)
+    docs, labels = [], []
+    for i in range(600):
+        toxic = int(i % 3 == 0)
+        docs.append((i, sentence(rng, ["grey goose"] if toxic else ["grey", "goose"]), "s"))
+        labels.append((i, toxic))
+    docs, labels = spark.createDataFrame(docs, DOC), spark.createDataFrame(labels, "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels), name="p").join(labels, "doc_id").where(held_out("doc_id"))
+    right = scored.where((F.col("p") >= 0.5) == (F.col("toxic") == 1)).count()
+    assert right >= 0.9 * scored.count() > 0
+
+
 def test_classifier_without_labels(labelled):
     docs, labels = labelled
     scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels.limit(0)))
