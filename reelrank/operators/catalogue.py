@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.ordering import with_position
 from reelrank.functions.text import cast_tokens, full_name, has_token, strip_outer_space
 
 
@@ -120,52 +121,52 @@ def has_actor(film_list: DataFrame, name: str, trim: bool = False) -> DataFrame:
     )
 
 
-def _safe_column(prefix: str, value: str) -> str:
-    return f"{prefix}_{value}"
+def name_index(names: DataFrame) -> DataFrame:
+    """``name, position``: the distinct names of the one column of ``names``, sorted, from 1 on."""
+    return with_position(names.toDF("name").where(F.col("name").isNotNull()).distinct(), [F.col("name")])
 
 
-def category_one_hot(film_list: DataFrame, max_values: int = 10_000) -> DataFrame:
-    """Wide 0/1 columns ``category_<value>``, one per observed category, sorted.
+def actor_index(actor: DataFrame) -> DataFrame:
+    """``name, position`` of every vocabulary actor name."""
+    return name_index(actor_vocabulary(actor).select("full_name"))
 
-    One row per catalogue film; a NULL category gives all zeros. The category
-    list is small by nature (it names the columns), and is checked against
-    ``max_values`` before it is used as pivot labels.
+
+def category_index(film_list: DataFrame) -> DataFrame:
+    """``name, position`` of every category of the catalogue."""
+    return name_index(catalogue(film_list).select("category"))
+
+
+def _indicators(films: DataFrame, matches: DataFrame, index: DataFrame, column: str) -> DataFrame:
+    """``film_id`` and a sparse 0/1 vector for each of ``films``, from ``film_id, name`` pairs."""
+    ones = matches.join(index, "name").groupBy("film_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", "name"))).alias("_ones"))
+    size = index.agg(F.count(F.lit(1)).alias("_size"))
+    return films.join(ones, "film_id", "left").crossJoin(F.broadcast(size)).select("film_id", F.struct(
+        F.col("_size").alias("size"),
+        F.coalesce("_ones.position", F.array().cast("array<bigint>")).alias("positions"),
+        F.coalesce("_ones.name", F.array().cast("array<string>")).alias("names"),
+    ).alias(column))
+
+
+def category_one_hot(film_list: DataFrame) -> DataFrame:
+    """``film_id, category``: a 0/1 vector over all categories, one row per catalogue film.
+
+    The vector is sparse, so any number of categories fits: ``size`` is its length,
+    ``positions`` are those of its ones in ``category_index``, and ``names`` what
+    they stand for. A NULL category gives all zeros.
     """
-    cat = catalogue(film_list).select(F.col("FID").alias("film_id"), "category")
-    values = sorted(
-        r[0] for r in cat.where(F.col("category").isNotNull())
-        .select("category").distinct().limit(max_values + 1).collect()
-    )
-    if len(values) > max_values:
-        raise ValueError(f"more than {max_values} categories; use the long form")
-    wide = cat.select(
-        "film_id",
-        *[(F.col("category") == F.lit(v)).cast("int").alias(_safe_column("category", v)) for v in values],
-    )
-    return wide.na.fill(0)
+    films = catalogue(film_list).select(F.col("FID").alias("film_id"), F.col("category").alias("name"))
+    return _indicators(films.select("film_id"), films, category_index(film_list), "category")
 
 
-def actor_multi_hot(film_list: DataFrame, actor: DataFrame, trim: bool = False,
-                    max_values: int = 10_000) -> DataFrame:
-    """Wide 0/1 columns, one per vocabulary actor name, per catalogue film.
+def actor_multi_hot(film_list: DataFrame, actor: DataFrame, trim: bool = False) -> DataFrame:
+    """``film_id, actors``: a 0/1 vector over all vocabulary names, one row per catalogue film.
 
-    The long form (``film_actor_matches``) is what scoring uses; this wide
-    form is for export and inspection, and refuses vocabularies larger than
-    ``max_values`` columns.
+    Sparse like that of ``category_one_hot``, with positions in ``actor_index``.
     """
     cat = catalogue(film_list)
-    vocab = sorted(
-        r[0] for r in actor_vocabulary(actor).select("full_name").limit(max_values + 1).collect()
-    )
-    if len(vocab) > max_values:
-        raise ValueError(f"more than {max_values} actor names; use the long form")
-    matches = film_actor_matches(cat, actor, trim)
-    films = cat.select(F.col("FID").alias("film_id"))
-    if not vocab:
-        return films
-    wide = matches.groupBy("film_id").pivot("actor_name", vocab).agg(F.lit(1))
-    out = films.join(wide, "film_id", "left").na.fill(0, subset=vocab)
-    return out.select("film_id", *[F.col(f"`{v}`").cast("int").alias(v) for v in vocab])
+    matches = film_actor_matches(cat, actor, trim).withColumnRenamed("actor_name", "name")
+    return _indicators(cat.select(F.col("FID").alias("film_id")), matches, actor_index(actor), "actors")
 
 
 # Validation reasons for catalogue rows, in report order.

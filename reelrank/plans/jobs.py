@@ -168,12 +168,12 @@ def film_actor_matches(spark, base):
 
 
 def category_one_hot(spark, base):
-    """Wide 0/1 category indicator columns per catalogue film."""
+    """A sparse 0/1 vector over all categories per catalogue film."""
     return cat.category_one_hot(Shop(spark, base).tables.film_list)
 
 
 def actor_multi_hot(spark, base):
-    """Wide 0/1 actor indicator columns per catalogue film."""
+    """A sparse 0/1 vector over all actor names per catalogue film."""
     shop = Shop(spark, base)
     return cat.actor_multi_hot(shop.tables.film_list, shop.tables.actor, trim=True)
 
