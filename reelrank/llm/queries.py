@@ -19,6 +19,7 @@ from reelrank.llm import (
     secrets,
     sentence_pieces,
     simhash,
+    source_mix,
     token_files,
     toxicity,
     warc,
@@ -105,3 +106,17 @@ def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """Each document's log10 probability, learned from nine tenths of the documents."""
     scored = context_tree.score_texts(_table(spark, base, "documents"), ~held_out("doc_id", folds=10))
     return scored.withColumn("held_out", held_out("doc_id", folds=10))
+
+
+def document_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 3, 1, 2, 3, 1, 2, ...
+
+    The mix is half as large again as the documents, and repeats none more than twice.
+    """
+    packed = source_mix.pack(_table(spark, base, "documents"))
+    weights = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("place") % 3 + 1)
+    shares = source_mix.share_out(packed, weights, total=1.5, most=2.0).checkpoint()
+    taken = source_mix.draw(packed, shares).groupBy("row").agg(F.sum("words").alias("taken"))
+    of_source = shares.select(F.col("source").alias("_source"), "source_size", "target")
+    return packed.join(of_source, F.col("source").eqNullSafe(F.col("_source"))).join(taken, "row", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
