@@ -5,12 +5,12 @@ equal) and a length of at least ``max(MIN_WORDS, REPEATS * q)`` that no neighbou
 extends with the same period. Generated and scraped texts get stuck in such loops.
 
 Periods are searched by octave, from ``h`` up to ``2 * h``. Each octave has a border after
-every ``2 * h`` words; a run's equal pairs always cover ``h`` words after one of them, so
-the ``h`` words after that border return up to ``2 * h`` words later. Numbers for stretches of ``h`` words, each made from
-two of half the length, show which borders these are. A tile of ``7 * h`` words around each is
-cut out and dealt over the cluster, so a long text is not one task's work. In a tile, two
-Z-functions starting at its border tell how far each period holds to the right and to the
-left. Fragments of one text and period are then stitched where they touch.
+every ``h`` words. A run has a border after which ``2 * h`` words return one period later.
+Numbers for stretches of ``2 * h`` words, each made from two of half the length, show which
+borders these are. A tile of ``8 * h`` words around each is cut out and dealt over the
+cluster, so a long text is not one task's work. In a tile, two Z-functions starting at its
+border tell how far each period holds to the right and to the left. Fragments of one text
+and period are then stitched where they touch.
 
 Words are separated by ASCII white space. NULL and empty texts have no words and no runs.
 Rows with equal or NULL ids are kept apart.
@@ -49,18 +49,20 @@ def cut_tiles(words: np.ndarray) -> list[dict]:
     tiles, half, size = [], 1, len(words)
     names = (words.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     while max(MIN_WORDS, REPEATS * half) <= size:
-        rows = len(names) // (2 * half)
-        grid = names[: rows * 2 * half].reshape(rows, 2 * half)
-        found = np.flatnonzero((grid[:, half:] == grid[:, :1]).any(axis=1)) * 2 * half
-        # The last borders have fewer words after them than a row of the grid.
-        last = rows * 2 * half
-        if last < len(names) and (names[last + half :] == names[last]).any():
-            found = np.append(found, last)
-        for border in found.tolist():
-            start = max(border - 2 * half, 0)
-            tiles.append({"octave": half, "start": start, "border": border - start, "words": words[start : border + 5 * half]})
         left, right = names[:-half], names[half:]
         names = (left ^ (left >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + right
+        rows = -(-len(names) // half)
+        padded = np.zeros((rows + 1) * half, np.uint64)
+        padded[: len(names)] = names
+        # For each border and period: do the next 2 * half words return a period later?
+        same = np.zeros((rows + 2, half), bool)
+        same[1:-1] = padded[half:].reshape(rows, half) == padded[:-half:half, None]
+        if same.any():
+            # Where a period holds at neighbouring borders, every other tile will do.
+            same[2:-1:2] &= ~(same[1:-2:2] | same[3::2])
+            for border in (np.flatnonzero(same[1:-1].any(axis=1)) * half).tolist():
+                start = max(border - 2 * half, 0)
+                tiles.append({"octave": half, "start": start, "border": border - start, "words": words[start : border + 6 * half]})
         half *= 2
     return tiles
 
@@ -83,7 +85,7 @@ def z_function(s: list) -> list[int]:
 def solve_tile(half: int, start: int, border: int, words: list[int]) -> list[tuple[int, int, int]]:
     """``period, begin, end``: positions from ``begin`` to ``end`` equal those a period later.
 
-    Only smallest periods are returned: a stretch whose first ``period + half`` words
+    Only smallest periods are returned: a stretch whose first ``period + 2 * half`` words
     already repeat with a divisor of the period does so throughout.
     """
     after = z_function(words[border:])
@@ -92,12 +94,12 @@ def solve_tile(half: int, start: int, border: int, words: list[int]) -> list[tup
     shift = len(back) + 1 + len(words[: border + 2 * half])
     found = []
     for period in range(half, min(2 * half, len(after))):
-        if after[period] < half:
+        if after[period] < 2 * half:
             continue
-        if any(period % q == 0 and after[q] >= period + half - q for q in range(1, period // 2 + 1)):
+        if any(period % q == 0 and after[q] >= period + 2 * half - q for q in range(1, period // 2 + 1)):
             continue
         same_before = before[shift - border - period]
-        found.append((period, start + border - same_before, start + border + min(after[period], 3 * half)))
+        found.append((period, start + border - same_before, start + border + min(after[period], 4 * half)))
     return found
 
 
