@@ -28,3 +28,26 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_part", "_local", "_offset")
     )
+
+
+#: Scores this close are equal; the smaller id then comes first.
+TIE = 1e-12
+
+
+def best(scored: DataFrame, by: list[str], score: str, id: str, k: int) -> DataFrame:
+    """The ``k`` rows with the greatest ``score`` for each value of ``by``, with their ``rank``.
+
+    Scores that follow each other within ``TIE`` are equal, and go by ``id``. Rows clearly
+    below the ``k``-th score are left out before that rule is applied.
+    """
+    group = Window.partitionBy(*by)
+    ordered = group.orderBy(F.col(score).desc(), F.col(id).asc())
+    last = F.nth_value(score, k).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    apart = F.coalesce(F.lag(score).over(ordered) - F.col(score) > TIE, F.lit(False)).cast("int")
+    return (
+        scored.withColumn("_last", last).where(F.col("_last").isNull() | (F.col(score) >= F.col("_last") - 100 * TIE))
+        .withColumn("_apart", apart)
+        .withColumn("_level", F.sum("_apart").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("rank", F.row_number().over(group.orderBy("_level", id)))
+        .where(F.col("rank") <= k).drop("_last", "_apart", "_level")
+    )

@@ -1,47 +1,20 @@
 """Nearest-neighbour films under the blended similarity score.
 
-Scoring every pair of films is quadratic, so neither profile does it.
-
-**content** (exact). With non-negative weights a film's best matches are
-found among three candidate sets, all built with equi-joins:
-
-1. films sharing a cast member (an inverted index on actor names);
-2. ``T_c``: the best ``k+1`` films of the same category by the attribute key
-   ``w_price * price_score + w_length * length_score`` (ties to smaller id);
-3. ``T_all``: the same over the whole catalogue, needed only for films whose
-   category is NULL or has at most ``k`` members, or when the category weight
-   does not exceed the other three together.
-
-Any film outside these sets shares no cast member, so its score is exactly
-``w_category * g + key``; every member of ``T_c`` (same category) or
-``T_all`` (any category) scores at least that, and there are ``k`` of them,
-so it cannot enter the top ``k``. The attribute tops are computed in one pass over both kinds of group, on distinct
-(group, price, length) points rather than films: each point keeps its ``k+1``
-smallest film ids, and for every price value an as-of lookup on the sorted
-lengths gives the ``k+1`` nearest lengths on each side. Work is proportional
-to the number of distinct attribute values, not to the number of films.
-
-**as_written** (exact). Every cosine is at most 1 and the length cosine
-equals ``cos(t_x - t_y)`` with ``t = atan2(length, id)``, so a film whose
-k-th best score is ``s`` can only have neighbours with
-``cos(t_x - t_y) >= 1 - (W - s) / w_length`` (likewise for price). A first
-pass scores each film against its sorted ``t`` neighbours to bound ``s``; a
-band join on quantile buckets of ``t`` then scores only pairs inside the
-band.
+Scoring every pair of films is quadratic, so neither profile does it. Candidates come from
+``content_search`` for the content score and from ``angle_search`` for the literal one. Both
+searches are exact; each has an approximate form that scores fewer pairs.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.ordering import TIE, best
 from reelrank.functions.scores import (
-    DEFAULT_WEIGHTS, Weights, as_written_terms, blend, content_terms, ratio_score, side,
+    DEFAULT_WEIGHTS, Weights, as_written_terms, blend, content_terms, side,
 )
+from reelrank.operators import angle_search, content_search
 
 PROFILES = ("content", "as_written")
 FEATURE_COLUMNS = ("film_id", "category", "actors", "price", "length")
@@ -76,284 +49,42 @@ def score_pairs(pairs: DataFrame, features: DataFrame, profile: str = "content",
     return joined.select(*cols)
 
 
-#: Scores this close are equal; the smaller film id then comes first.
-TIE = 1e-12
-
-
 def top_k(scored: DataFrame, k: int = 5) -> DataFrame:
-    """Best ``k`` others per film: relevance descending, ties to the smaller id.
-
-    Scores that follow each other within ``TIE`` form one level.
-    """
-    film = Window.partitionBy("film_id")
-    by_score = film.orderBy(F.col("relevance").desc(), F.col("other_film_id").asc())
-    apart = F.coalesce(F.lag("relevance").over(by_score) - F.col("relevance") > TIE, F.lit(False))
-    return (
-        scored.where(F.col("film_id") != F.col("other_film_id"))
-        .withColumn("_apart", apart.cast("int"))
-        .withColumn("_level", F.sum("_apart").over(by_score.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("rank", F.row_number().over(film.orderBy("_level", "other_film_id")))
-        .where(F.col("rank") <= k)
-        .select("film_id", F.col("rank").cast("int").alias("rank"),
-                F.col("other_film_id").alias("similar_film_id"), "relevance")
-    )
-
-
-# ---------------------------------------------------------------- content --
-
-def attribute_top(films: DataFrame, m: int, weights: Weights) -> DataFrame:
-    """Best ``m`` films per (grp, p, l) point by the attribute key, ties to smaller id.
-
-    ``films``: ``film_id, grp, p, l`` with non-NULL, non-negative ``p, l``.
-    Returns ``grp, p, l, cand`` (the point's film itself may be among them).
-    """
-    per_point = Window.partitionBy("grp", "p", "l").orderBy("film_id")
-    points = (
-        films.withColumn("_r", F.row_number().over(per_point))
-        .where(F.col("_r") <= m)
-        .groupBy("grp", "p", "l")
-        .agg(F.sort_array(F.collect_list("film_id")).alias("ids"))
-    )
-    by_length = Window.partitionBy("grp", "p").orderBy("l")
-    ranked = points.withColumn("r", F.row_number().over(by_length))
-    # Smallest ids of each (group, price): the best matches when a length is 0
-    # and every length score is 0.
-    per_price = Window.partitionBy("grp", "p").orderBy("film_id")
-    smallest = (
-        films.withColumn("_r", F.row_number().over(per_price))
-        .where(F.col("_r") <= m)
-        .select("grp", F.col("p").alias("vp"), F.col("l").alias("vl"), F.col("film_id").alias("cand"))
-    )
-    prices = points.select("grp", F.col("p").alias("vp")).distinct()
-    queries = points.select("grp", F.col("p").alias("up"), F.col("l").alias("ul")).join(prices, "grp")
-    # As-of lookup: r0 = number of points of price vp with length <= ul.
-    marks = queries.select(
-        "grp", "vp", F.col("ul").alias("l"), F.lit(1).alias("_q"),
-        F.lit(None).cast("int").alias("r"), "up", "ul",
-    ).unionByName(ranked.select(
-        "grp", F.col("p").alias("vp"), "l", F.lit(0).alias("_q"), F.col("r").cast("int"),
-        F.lit(None).cast("double").alias("up"), F.lit(None).cast("double").alias("ul"),
-    ))
-    upto = Window.partitionBy("grp", "vp").orderBy("l", "_q").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    asof = (
-        marks.withColumn("r0", F.coalesce(F.max("r").over(upto), F.lit(0)))
-        .where(F.col("_q") == 1)
-        .select("grp", "vp", "up", "ul",
-                F.explode(F.sequence(F.col("r0") - (m - 1), F.col("r0") + m)).alias("r"))
-    )
-    near = asof.join(
-        ranked.select("grp", F.col("p").alias("vp"), "r", F.col("l").alias("vl"), "ids"),
-        ["grp", "vp", "r"],
-    ).select("grp", "up", "ul", "vp", "vl", F.explode("ids").alias("cand"))
-    low = queries.join(smallest, ["grp", "vp"]).select("grp", "up", "ul", "vp", "vl", "cand")
-    key = (F.lit(weights.price) * ratio_score(F.col("up"), F.col("vp"))
-           + F.lit(weights.length) * ratio_score(F.col("ul"), F.col("vl")))
-    best = Window.partitionBy("grp", "up", "ul").orderBy(F.col("_key").desc(), F.col("cand").asc())
-    return (
-        near.unionByName(low)
-        .dropDuplicates(["grp", "up", "ul", "cand"])
-        .withColumn("_key", key)
-        .withColumn("_r", F.row_number().over(best))
-        .where(F.col("_r") <= m)
-        .select("grp", F.col("up").alias("p"), F.col("ul").alias("l"), "cand")
-    )
-
-
-def content_candidates(features: DataFrame, k: int = 5,
-                       weights: Weights = DEFAULT_WEIGHTS, include_cast: bool = True) -> DataFrame:
-    """Candidate pairs ``film_id, other_film_id`` that contain every film's top ``k``.
-
-    With ``include_cast=False`` only the attribute tops are returned.
-    """
-    m = k + 1
-    films = features.select(
-        "film_id", "category",
-        F.coalesce(F.col("price"), F.lit(0.0)).alias("p"),
-        F.coalesce(F.col("length"), F.lit(0.0)).alias("l"),
-    )
-    sizes = films.where(F.col("category").isNotNull()).groupBy("category").agg(
-        F.count(F.lit(1)).alias("_size"))
-    dominant = weights.category > weights.actors + weights.price + weights.length
-    films = films.join(sizes, "category", "left").withColumn(
-        "_big", F.lit(dominant) & F.coalesce(F.col("_size") >= m, F.lit(False)))
-
-    # Films in small or NULL categories (or every film when the category weight
-    # does not dominate) also need the best attribute matches catalogue-wide.
-    # Both searches run as one pass: group "c:<category>" for the category,
-    # group "*" for the whole catalogue.
-    small = films.where(~F.col("_big"))
-    has_small = small.limit(1).count() > 0
-    in_category = films.where(F.col("category").isNotNull()).withColumn(
-        "grp", F.concat(F.lit("c:"), F.col("category")))
-    searches = in_category.select("film_id", "grp", "p", "l")
-    if has_small:
-        searches = searches.unionByName(films.select("film_id", F.lit("*").alias("grp"), "p", "l"))
-    tops = attribute_top(searches, m, weights).persist(StorageLevel.MEMORY_AND_DISK)
-    pairs_c = in_category.join(tops, ["grp", "p", "l"]).select(
-        "film_id", F.col("cand").alias("other_film_id"))
-    if has_small:
-        pairs_all = small.withColumn("grp", F.lit("*")).join(tops, ["grp", "p", "l"]).select(
-            "film_id", F.col("cand").alias("other_film_id"))
-    else:
-        pairs_all = pairs_c.limit(0)
-
-    attr = pairs_c.unionByName(pairs_all)
-    if not include_cast:
-        return attr.where(F.col("film_id") != F.col("other_film_id")).distinct()
-    cast = features.select("film_id", "category", F.explode("actors").alias("actor")).join(
-        films.select("film_id", "_big"), "film_id")
-    big = cast.where(F.col("_big"))
-    pairs = attr.unionByName(big.alias("a").join(
-        big.alias("b"), ["category", "actor"]
-    ).select(F.col("a.film_id").alias("film_id"), F.col("b.film_id").alias("other_film_id")))
-    if has_small:
-        pairs = pairs.unionByName(cast.where(~F.col("_big")).alias("a").join(
-            cast.alias("b"), "actor"
-        ).select(F.col("a.film_id").alias("film_id"), F.col("b.film_id").alias("other_film_id")))
-
-    return (
-        pairs
-        .where(F.col("film_id") != F.col("other_film_id"))
-        .distinct()
-    )
-
+    """Best ``k`` others per film: relevance descending, ties to the smaller id."""
+    others = scored.where(F.col("film_id") != F.col("other_film_id"))
+    return best(others, ["film_id"], "relevance", "other_film_id", k).select(
+        "film_id", F.col("rank").cast("int").alias("rank"), F.col("other_film_id").alias("similar_film_id"), "relevance")
 
-def approximate_content_neighbours(features: DataFrame, k: int = 5,
-                                   weights: Weights = DEFAULT_WEIGHTS, group_limit: int = 64) -> DataFrame:
-    """Each film's ``min(k, N-1)`` best others under the content score, approximately.
 
-    Candidates are the exact attribute tops (``T_c``, and ``T_all`` for small
-    or NULL categories) plus cast partners: all members of every (category,
-    cast member) group of at most ``group_limit`` films, and for larger
-    groups only the ``k+1`` members closest in price and length. A film
-    therefore meets at most ``max(group_limit, k+1)`` partners per cast
-    member however popular the cast member is; partners in a large group that
-    share several cast members but differ in price and length can be missed.
-    Every returned relevance is exact.
-    """
-    m = k + 1
-    exact_attr = content_candidates(features, k, weights, include_cast=False)
-    cast = features.select(
-        "film_id", F.coalesce("category", F.lit("")).alias("cat"), F.explode("actors").alias("actor"),
-        F.coalesce(F.col("price"), F.lit(0.0)).alias("p"),
-        F.coalesce(F.col("length"), F.lit(0.0)).alias("l"),
-    )
-    sizes = cast.groupBy("cat", "actor").agg(F.count(F.lit(1)).alias("_n"))
-    cast = cast.join(sizes, ["cat", "actor"])
-    small = cast.where(F.col("_n") <= group_limit)
-    pairs_small = small.alias("a").join(small.alias("b"), ["cat", "actor"]).select(
-        F.col("a.film_id").alias("film_id"), F.col("b.film_id").alias("other_film_id"))
-    large = cast.where(F.col("_n") > group_limit).withColumn(
-        "grp", F.to_json(F.struct("cat", "actor")))
-    tops = attribute_top(large.select("film_id", "grp", "p", "l"), m, weights)
-    pairs_large = large.join(tops, ["grp", "p", "l"]).select(
-        "film_id", F.col("cand").alias("other_film_id"))
-    pairs = exact_attr.unionByName(pairs_small).unionByName(pairs_large)
-    # Films of NULL or tiny categories look for cast partners in every category.
-    cat_sizes = features.where(F.col("category").isNotNull()).groupBy("category").agg(
-        F.count(F.lit(1)).alias("_size"))
-    lonely = features.join(cat_sizes, "category", "left").where(
-        F.coalesce(F.col("_size"), F.lit(0)) < m).select("film_id")
-    anywhere = cast.select("film_id", "actor", "p", "l")
-    actor_sizes = anywhere.groupBy("actor").agg(F.count(F.lit(1)).alias("_an"))
-    anywhere = anywhere.join(actor_sizes, "actor")
-    mine = anywhere.join(lonely, "film_id", "left_semi")
-    pairs_lonely = mine.where(F.col("_an") <= group_limit).alias("a").join(
-        anywhere.alias("b"), "actor").select(
-        F.col("a.film_id").alias("film_id"), F.col("b.film_id").alias("other_film_id"))
-    wide = anywhere.where(F.col("_an") > group_limit).withColumn("grp", F.col("actor"))
-    wide_tops = attribute_top(wide.select("film_id", "grp", "p", "l"), m, weights)
-    pairs_wide = mine.where(F.col("_an") > group_limit).withColumn("grp", F.col("actor")).join(
-        wide_tops, ["grp", "p", "l"]).select("film_id", F.col("cand").alias("other_film_id"))
-    pairs = pairs.unionByName(pairs_lonely).unionByName(pairs_wide).where(
-        F.col("film_id") != F.col("other_film_id")).distinct()
-    return top_k(score_pairs(pairs, features, "content", weights), k)
-
-
-def content_neighbours(features: DataFrame, k: int = 5,
-                       weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+def content_neighbours(features: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Each film's ``min(k, N-1)`` best other films under the content score."""
-    pairs = content_candidates(features, k, weights)
+    pairs = content_search.candidates(content_search.with_reach(features, k, weights), k, weights)
     return top_k(score_pairs(pairs, features, "content", weights), k)
 
 
-# ------------------------------------------------------------- as written --
+def approximate_content_neighbours(features: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Like ``content_neighbours`` from fewer candidates; every returned relevance is exact.
 
-def _angles(features: DataFrame) -> DataFrame:
-    i = F.col("film_id").cast("double")
-    return features.select(
-        *FEATURE_COLUMNS,
-        F.atan2(F.coalesce(F.col("length"), F.lit(0.0)), i).alias("tl"),
-        F.atan2(F.coalesce(F.col("price"), F.lit(0.0)), i).alias("tp"),
-    )
-
-
-def _bucketize(df: DataFrame, splits: list[float], col: str, out: str) -> DataFrame:
-    return Bucketizer(splits=splits, inputCol=col, outputCol=out,
-                      handleInvalid="keep").transform(df)
-
-
-def _radius(s_k: str, weight: float, total: float) -> F.Column:
-    """Largest angle gap still compatible with a score of at least ``s_k``."""
-    if weight <= 0:
-        return F.lit(4.0)
-    thr = F.lit(1.0) - (F.lit(total) - F.col(s_k) + F.lit(1e-12)) / F.lit(weight)
-    return F.when(F.col(s_k).isNull() | (thr <= 0), F.lit(4.0)).otherwise(F.acos(F.least(thr, F.lit(1.0))))
+    Lists of films are cut down at a tenth of the usual length and never divided by a second
+    cast member. Others that share several members, but differ in price or length, can be missed.
+    """
+    pairs = content_search.candidates(
+        content_search.with_reach(features, k, weights), k, weights, short=content_search.SHORT // 10, most_shared=1)
+    return top_k(score_pairs(pairs, features, "content", weights), k)
 
 
-def as_written_neighbours(features: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS,
-                          rows_per_bucket: int = 64, max_buckets: int = 10_000,
-                          probe: int = 8) -> DataFrame:
+def as_written_neighbours(features: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS, share: float = 1.0) -> DataFrame:
     """Each film's ``min(k, N-1)`` best other films under the literal score.
 
-    ``features`` must carry untrimmed cast tokens matched to the vocabulary.
-    The bucket boundaries (at most ``max_buckets`` quantiles) are the only
-    values brought to the driver.
+    ``features`` must carry untrimmed cast tokens matched to the vocabulary. With ``share``
+    below 1 the search is approximate: it goes only so far of the distance that is proven to
+    hold all of the best.
     """
-    films = _angles(features)
-    n = films.count()
-    buckets = max(1, min(max_buckets, n // rows_per_bucket))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(films.approxQuantile("tl", probs, 1.0 / (4 * buckets)))) if probs else []
-    inner = [b for b in bounds if math.isfinite(b)] or [0.0]
-    splits = [-math.inf] + inner + [math.inf]
-    placed = _bucketize(films, splits, "tl", "bucket")
-    placed = placed.withColumn("bucket", F.col("bucket").cast("int"))
-
-    # Pass 1: each film against its sorted neighbours in t, to bound its k-th score.
-    sorted_t = Window.partitionBy("bucket").orderBy("tl", "film_id").rowsBetween(-probe, probe)
-    probe_pairs = placed.withColumn(
-        "_near", F.collect_list("film_id").over(sorted_t)
-    ).select("film_id", F.explode("_near").alias("other_film_id")).where(F.col("film_id") != F.col("other_film_id"))
-    bound = (
-        top_k(score_pairs(probe_pairs, features, "as_written", weights), k)
-        .where(F.col("rank") == k)
-        .select("film_id", F.col("relevance").alias("s_k"))
-    )
-
-    # Pass 2: band join on buckets of t.
-    total = weights.total()
-    banded = (
-        placed.select("film_id", "tl", "tp").join(bound, "film_id", "left")
-        .withColumn("r_l", _radius("s_k", weights.length, total))
-        .withColumn("r_p", _radius("s_k", weights.price, total))
-        .withColumn("lo_t", F.col("tl") - F.col("r_l"))
-        .withColumn("hi_t", F.col("tl") + F.col("r_l"))
-    )
-    banded = _bucketize(banded, splits, "lo_t", "lo")
-    banded = _bucketize(banded, splits, "hi_t", "hi")
-    probes = banded.select(
-        "film_id", "tl", "tp", "r_l", "r_p",
-        F.explode(F.sequence(F.col("lo").cast("int"), F.col("hi").cast("int"))).alias("bucket"),
-    )
-    others = placed.select(F.col("film_id").alias("other_film_id"), F.col("tl").alias("o_tl"),
-                           F.col("tp").alias("o_tp"), "bucket")
-    pairs = probes.join(others, "bucket").where(
-        (F.col("film_id") != F.col("other_film_id"))
-        & (F.abs(F.col("tl") - F.col("o_tl")) <= F.col("r_l"))
-        & (F.abs(F.col("tp") - F.col("o_tp")) <= F.col("r_p"))
-    ).select("film_id", "other_film_id")
+    first = score_pairs(angle_search.block_pairs(features), features, "as_written", weights).checkpoint()
+    floors = top_k(first, k).where(F.col("rank") == k).select("film_id", F.col("relevance").alias("floor"))
+    pairs = angle_search.candidates(features, floors.checkpoint(), weights, share)
+    if share < 1:
+        pairs = pairs.unionByName(first.select("film_id", "other_film_id")).distinct()
     return top_k(score_pairs(pairs, features, "as_written", weights), k)
 
 

@@ -1,8 +1,12 @@
 """The pruned neighbour searches equal brute force; edge cases of the catalogue."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.functions.scores import DEFAULT_WEIGHTS, Weights
+from reelrank.operators import content_search
 from reelrank.operators import neighbours as nb
 from reelrank.operators.catalogue import film_features
 from reelrank.plans import jobs
@@ -77,3 +81,28 @@ def test_nearly_equal_scores_go_to_the_smaller_id(spark):
     rows = [(1, 9, 0.5 + 4e-13), (1, 4, 0.5), (1, 3, 0.5 - 4e-13), (1, 2, 0.4), (1, 8, 0.9)]
     best = nb.top_k(spark.createDataFrame(rows, "film_id long, other_film_id long, relevance double"), 4)
     assert [r["similar_film_id"] for r in best.orderBy("rank").collect()] == [8, 3, 4, 9]
+
+
+def made_up_films(spark, count=150):
+    """Films of which a third share one cast of twelve; the others draw from few members."""
+    rng = random.Random(5)
+    stars = [f"Star {i:02d}" for i in range(12)]
+    rows = []
+    for i in range(1, count + 1):
+        cast = stars if i % 3 == 0 else sorted(rng.sample(stars + [f"Extra {j}" for j in range(6)], rng.randint(0, 5)))
+        rows.append((i, rng.choice(["Action", "Action", "Drama", None]), cast, rng.choice([None, 0.0, 0.99, 2.99]), rng.choice([None, 0.0, 60.0, 61.0, 90.0])))
+    return spark.createDataFrame(rows, "film_id long, category string, actors array<string>, price double, length double").cache()
+
+
+@pytest.mark.parametrize("weights", [DEFAULT_WEIGHTS, Weights(0.3, 0.4, 0.2, 0.1)])
+def test_lists_are_divided_without_losing_a_film(spark, weights):
+    films = made_up_films(spark)
+    pairs = content_search.candidates(content_search.with_reach(films, 5, weights), 5, weights, short=4)
+    found = nb.top_k(nb.score_pairs(pairs, films, "content", weights))
+    everything = films.select("film_id").crossJoin(films.select(F.col("film_id").alias("other_film_id")))
+    assert rows_of_spark(found) == rows_of_spark(nb.top_k(nb.score_pairs(everything, films, "content", weights)))
+
+
+def test_literal_search_of_made_up_films(spark):
+    films = made_up_films(spark)
+    assert rows_of_spark(nb.neighbours(films, "as_written")) == rows_of_spark(brute_force(films, "as_written"))

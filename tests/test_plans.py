@@ -2,7 +2,8 @@
 
 import pytest
 
-from reelrank.operators import neighbours as nb
+from reelrank.functions.scores import DEFAULT_WEIGHTS
+from reelrank.operators.content_search import candidates, with_reach
 from reelrank.plans import jobs
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -26,8 +27,9 @@ def test_customer_filter_reaches_the_scan(spark, data_dir):
     assert pushed, plan
 
 
-def test_content_candidates_are_far_fewer_than_all_pairs(spark, data_dir):
-    feats = jobs.Shop(spark, f"{data_dir}/sf0.01").content_features
-    n = feats.count()
-    pairs = nb.content_candidates(feats).count()
-    assert pairs < 0.2 * n * n
+def test_candidates_of_a_film_hardly_grow_with_the_catalogue(spark, data_dir):
+    per_film = []
+    for scale in ("sf0.01", "sf0.1"):
+        films = with_reach(jobs.Shop(spark, f"{data_dir}/{scale}").content_features, 5, DEFAULT_WEIGHTS)
+        per_film.append(candidates(films).count() / films.count())
+    assert per_film[1] < 2 * per_film[0]
