@@ -54,9 +54,3 @@ def rentals_of(rental: DataFrame, customers: DataFrame) -> DataFrame:
     """Every version of every rental that any version assigns to ``customers``."""
     ids = rental.join(customers, "customer_id", "left_semi").select("rental_id").distinct()
     return rental.join(ids, "rental_id", "left_semi")
-
-
-def replace_customers(stored: DataFrame, fresh: DataFrame, customers: DataFrame) -> DataFrame:
-    """``stored`` with the rows of ``customers`` replaced by ``fresh``."""
-    keep = stored.join(customers, "customer_id", "left_anti")
-    return keep.unionByName(fresh.join(customers, "customer_id", "left_semi"))

@@ -20,9 +20,12 @@ from reelrank.operators import profiles as prof
 from reelrank.operators import recommend as rec
 from reelrank.operators import reports
 from reelrank.operators import rentals as rent
+from reelrank.operators.state import merge_rental_state, rentals_of, touched_customers
 from reelrank.plans.shop import Shop
-from reelrank.sources.store import default_store, materialize, version_path
-from reelrank.sources.tables import table_path
+from reelrank.sources.keyed import KeyedTable
+from reelrank.sources.store import VersionedTable, artifact_key, default_store, materialize, version_path
+from reelrank.sources.tables import TABLE_NAMES, table_path
+from reelrank.streaming import rentals as streams
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
 #: Films drawn from the catalogue for each rented one when blend weights are fitted.
@@ -66,6 +69,14 @@ def _neighbour_table(profile: str) -> str:
     return {"content": "film_neighbours", "as_written": "film_neighbours_as_written"}[profile]
 
 
+def _shop(spark: SparkSession, base: str, *profiles: str) -> Shop:
+    """A shop that reads the neighbours of ``profiles`` from their stored tables."""
+    shop, seen = Shop(spark, base), {}
+    for profile in profiles:
+        shop.neighbour_tables[profile] = _stored(shop, _neighbour_table(profile), seen=seen)
+    return shop
+
+
 def _ids_frame(spark: SparkSession, ids, name: str = "customer_id") -> DataFrame:
     return spark.createDataFrame([(int(i),) for i in ids], f"{name} bigint")
 
@@ -238,19 +249,19 @@ def neighbour_lookup(spark, base, film_id: int | None = None, store: str | None
 
 def mutual_neighbours(spark, base):
     """Film pairs in each other's content neighbour lists."""
-    return reports.mutual_neighbours(Shop(spark, base).neighbours("content"))
+    return reports.mutual_neighbours(_shop(spark, base, "content").neighbours("content"))
 
 
 def neighbour_category_purity(spark, base):
     """Per profile and category, the share of neighbours in the same category."""
-    shop = Shop(spark, base)
+    shop = _shop(spark, base, *nb.PROFILES)
     tables = {p: shop.neighbours(p) for p in nb.PROFILES}
     return reports.neighbour_category_purity(tables, shop.titles)
 
 
 def neighbour_score_quantiles_approx(spark, base):
     """Approximate quantiles of neighbour relevance per profile."""
-    shop = Shop(spark, base)
+    shop = _shop(spark, base, *nb.PROFILES)
     return reports.score_quantiles_approx({p: shop.neighbours(p) for p in nb.PROFILES})
 
 
@@ -280,7 +291,23 @@ def recommend_all_as_written(spark, base, customer_ids=None, store: str | None =
     return recommend_all(spark, base, customer_ids, "as_written", store)
 
 
-def recommend_for_customer(spark, base, customer_id: int | None = None, profile: str = "content"):
+def _of_customer(shop: Shop, customer_id: int, store: str | None = None) -> Shop:
+    """This shop with one customer's rentals only.
+
+    Current rentals are stored by customer once for each state of the feed; a lookup then
+    reads one bucket of that table, once.
+    """
+    spark = shop.spark
+    key = artifact_key(spark, [table_path(shop.base, "rental")], {})
+    table = KeyedTable(spark, f"{_store(spark, store)}/rentals_by_customer/{key}", "customer_id")
+    mine = table.look_up(int(customer_id))
+    if mine is None:
+        table.rewrite(None, lambda _: rent.latest_rentals(shop.rental).where("customer_id is not null"), 1)
+        mine = table.look_up(int(customer_id))
+    return shop.with_rental(mine.persist())
+
+
+def recommend_for_customer(spark, base, customer_id: int | None = None, profile: str = "content", store: str | None = None):
     """Five films for one customer, with their top categories and seed.
 
     Only the customer's own rentals are read; the seed is scored against the
@@ -293,7 +320,7 @@ def recommend_for_customer(spark, base, customer_id: int | None = None, profile:
             "film_id bigint, title string, category string, relevance double")
     if customer_id is None:
         return empty
-    mine = shop.for_customer(int(customer_id))
+    mine = _of_customer(shop, customer_id, store)
     seed = mine.seeds.select("seed_film_id").collect()
     if not seed:
         return empty
@@ -305,41 +332,39 @@ def recommend_for_customer(spark, base, customer_id: int | None = None, profile:
         "relevance")
 
 
-def recommend_for_customer_as_written(spark, base, customer_id: int | None = None):
+def recommend_for_customer_as_written(spark, base, customer_id: int | None = None, store: str | None = None):
     """recommend_for_customer under the literal score."""
-    return recommend_for_customer(spark, base, customer_id, "as_written")
+    return recommend_for_customer(spark, base, customer_id, "as_written", store)
 
 
-def recent_rentals(spark, base, customer_id: int | None = None):
+def recent_rentals(spark, base, customer_id: int | None = None, store: str | None = None):
     """One customer's whole history, newest first, with positions."""
     shop = Shop(spark, base)
     customer_id = shop.default_customer() if customer_id is None else customer_id
-    hist = shop.for_customer(int(customer_id)).history if customer_id is not None else shop.history.limit(0)
+    hist = shop.history.limit(0) if customer_id is None else _of_customer(shop, customer_id, store).history
     order = [F.col("rental_date").desc(), F.col("film_id").asc(), F.col("rental_id").asc()]
     return with_position(hist, order).select(
         "customer_id", F.col("position").cast("int").alias("position"), "rental_id", "film_id",
         "title", "category", "rental_date")
 
 
-def profile_lookup(spark, base, customer_id: int | None = None):
+def profile_lookup(spark, base, customer_id: int | None = None, store: str | None = None):
     """One customer's full name and top categories."""
     shop = Shop(spark, base)
     customer_id = shop.default_customer() if customer_id is None else customer_id
-    if customer_id is None:
-        return shop.profiles.limit(0)
-    return shop.for_customer(int(customer_id)).profiles
+    return shop.profiles.limit(0) if customer_id is None else _of_customer(shop, customer_id, store).profiles
 
 
 def recommendation_explanations(spark, base):
     """The four content terms behind every batch recommendation."""
-    shop = Shop(spark, base)
+    shop = _shop(spark, base, "content")
     recs = shop.recommendations("content", shop.renters())
     return rec.explain(recs, shop.content_features)
 
 
 def union_recommendations(spark, base, first_ids=None, second_ids=None):
     """Two runs appended by column name, duplicates kept (default: odd, then even ids)."""
-    shop = Shop(spark, base)
+    shop = _shop(spark, base, "content")
     renters = shop.renters()
     first = renters.where(F.col("customer_id") % 2 != 0) if first_ids is None else _ids_frame(spark, first_ids)
     second = renters.where(F.col("customer_id") % 2 == 0) if second_ids is None else _ids_frame(spark, second_ids)
@@ -351,13 +376,13 @@ def union_recommendations(spark, base, first_ids=None, second_ids=None):
 
 def top_recommended_films(spark, base):
     """Films recommended to the most customers."""
-    shop = Shop(spark, base)
+    shop = _shop(spark, base, "content")
     return reports.top_recommended_films(shop.recommendations("content", shop.renters()), shop.titles)
 
 
 def recommendation_coverage(spark, base):
     """Per category, how much of the catalogue the recommendations reach."""
-    shop = Shop(spark, base)
+    shop = _shop(spark, base, "content")
     return reports.recommendation_coverage(shop.titles, shop.recommendations("content", shop.renters()))
 
 
@@ -369,14 +394,14 @@ def customers_without_seed(spark, base):
 
 def already_rented_recommendations(spark, base):
     """Recommendations of films the customer already rented."""
-    shop = Shop(spark, base)
+    shop = _shop(spark, base, "content")
     return reports.already_rented(shop.recommendations("content", shop.renters()), shop.rental,
                                   shop.tables.inventory)
 
 
 def recommendation_backtest(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF):
     """Do recommendations from rentals before ``cutoff`` predict rentals after it?"""
-    shop = Shop(spark, base)
+    shop = _shop(spark, base, "content")
     state = rent.latest_rentals(shop.rental)
     before = shop.with_rental(state.where(F.col("rental_date") < F.lit(cutoff)))
     recs = before.recommendations("content", before.renters())
@@ -478,7 +503,7 @@ def recommendations_csv_export(spark, base, folder: str | None = None):
     from reelrank.sources.export import export_csv, read_export
 
     folder = folder or f"{_store(spark, None)}/recommendations_csv"
-    shop = Shop(spark, base)
+    shop = _shop(spark, base, "content")
     version = export_csv(rec.as_export(shop.recommendations("content", shop.renters())), folder)
     return read_export(spark, folder, version)
 
@@ -518,8 +543,6 @@ def rental_feed_ingest(spark, base, store: str | None = None):
     """Validate the raw feed and write the state of every valid rental; invalid
     rentals go to a quarantine table with their reason."""
     from reelrank.sources.snapshot import read_files
-    from reelrank.sources.store import VersionedTable
-
     store = _store(spark, store)
     rental = read_files(spark, base, "rental")
     t = Shop(spark, base).tables
@@ -530,70 +553,67 @@ def rental_feed_ingest(spark, base, store: str | None = None):
 
 def _input_key(spark, base, cutoff: dt.datetime) -> str:
     """Names stored state after the tables and the cutoff it was built from."""
-    from reelrank.sources.store import artifact_key
-    from reelrank.sources.tables import TABLE_NAMES
-
     return artifact_key(spark, [f"{base.rstrip('/')}/{t}.parquet" for t in TABLE_NAMES], {"cutoff": cutoff})
 
 
 def rental_state_upsert(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF, store: str | None = None):
     """Merge the records at or after ``cutoff`` into the state built from the
-    earlier ones, by rental id; returns the merged state with each row's change."""
-    from reelrank.operators.state import merge_rental_state
-    from reelrank.sources.store import VersionedTable
+    earlier ones, by rental id; returns the merged state with each row's change.
 
-    store = _store(spark, store)
+    Only the buckets of the new records' rentals are written.
+    """
     rental = Shop(spark, base).tables.rental
-    table = VersionedTable(spark, f"{store}/rental_state_upsert/{_input_key(spark, base, cutoff)}")
-    existing = table.read(at_most=1)
-    if existing is None:
-        existing = table.commit(
-            rent.latest_rentals(rental.where(F.col("last_update") < F.lit(cutoff))), 1)
-    batch = rental.where(F.col("last_update") >= F.lit(cutoff))
-    merged = merge_rental_state(existing, batch)
-    stored = table.commit(merged, 2)
-    return stored
+    table = KeyedTable(spark, f"{_store(spark, store)}/rental_state_upsert/{_input_key(spark, base, cutoff)}", "rental_id")
+
+    def merge(records: DataFrame, version: int) -> DataFrame:
+        def merged(old: DataFrame | None) -> DataFrame:
+            return merge_rental_state(old, records).withColumn("changed_in", F.when(F.col("change") != "unchanged", version).otherwise(0))
+        return table.rewrite(records, merged, version)
+
+    if table.read(at_most=1) is None:
+        merge(rental.where(F.col("last_update") < F.lit(cutoff)), 1)
+    stored = merge(rental.where(F.col("last_update") >= F.lit(cutoff)), 2)
+    return stored.withColumn("change", F.when(F.col("changed_in") == 2, F.col("change")).otherwise("unchanged")).drop("changed_in")
 
 
 def recommendations_incremental_merge(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF,
                                       store: str | None = None):
     """Refresh stored recommendations only for customers whose rentals changed
     at or after ``cutoff``; other customers keep their stored rows."""
-    from reelrank.operators.state import rentals_of, replace_customers, touched_customers
-    from reelrank.sources.store import VersionedTable
-
-    store = _store(spark, store)
     shop = Shop(spark, base)
     rental = shop.tables.rental
     earlier = rental.where(F.col("last_update") < F.lit(cutoff))
     batch = rental.where(F.col("last_update") >= F.lit(cutoff))
-    table = VersionedTable(spark, f"{store}/recommendations_incremental/{_input_key(spark, base, cutoff)}")
-    stored = table.read(at_most=1)
-    if stored is None:
-        before = shop.with_rental(earlier)
-        stored = table.commit(before.recommendations("content", before.renters()), 1)
-    touched = touched_customers(rent.latest_rentals(earlier), batch).cache()
+    table = KeyedTable(spark, f"{_store(spark, store)}/recommendations_incremental/{_input_key(spark, base, cutoff)}", "customer_id")
+    neighbours = _stored(shop, "film_neighbours", store)
+    if table.read(at_most=1) is None:
+        table.rewrite(None, lambda _: rec.recommend(shop.with_rental(earlier).seeds, neighbours, shop.titles), 1)
+    touched = touched_customers(rent.latest_rentals(earlier), batch).persist()
     mine = shop.with_rental(rentals_of(rental, touched))
-    fresh = mine.recommendations("content", touched)
-    return table.commit(replace_customers(stored, fresh, touched), 2)
+    fresh = rec.recommend(rec.restrict_customers(mine.seeds, touched), neighbours, shop.titles)
+    return table.replace(touched, fresh, 2)
 
 
 # ---------------------------------------------------------------- streaming
 
-def _stream(spark, base, outputs, name, source=None, store=None, files_per_batch=None):
-    import hashlib
-
-    from reelrank.streaming import rentals as streams
+def _stream_places(spark, base, name, source, store) -> tuple[str, str]:
+    """The feed's files, and the folder of a stream's tables.
 
+    By default the folder is named after the feed's path and the other tables as they are
+    now, so that rows derived from replaced tables are not kept.
+    """
     source = source or f"{base.rstrip('/')}/rental*.parquet"
-    store = store or f"{_store(spark, None)}/streams/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    fixed = [table_path(base, t) for t in TABLE_NAMES if t != "rental"]
+    return source, store or f"{_store(spark, None)}/streams/{name}-{artifact_key(spark, fixed, {'source': source})}"
+
+
+def _stream(spark, base, outputs, name, source=None, store=None, files_per_batch=None):
+    source, store = _stream_places(spark, base, name, source, store)
     return streams.run(spark, base, source, store, outputs, files_per_batch)
 
 
 def rental_stream_ingest(spark, base, source=None, store=None, files_per_batch=None):
     """Stream the feed into the valid rental state table, quarantining bad rentals."""
-    from reelrank.streaming import rentals as streams
-
     out = _stream(spark, base, [streams.valid_state_output(), streams.quarantine_output()],
                   "rental_stream_ingest", source, store, files_per_batch)
     return out["rental_state"]
@@ -601,16 +621,12 @@ def rental_stream_ingest(spark, base, source=None, store=None, files_per_batch=N
 
 def profile_stream_update(spark, base, source=None, store=None, files_per_batch=None):
     """Keep customer profiles current as rentals stream in."""
-    from reelrank.streaming import rentals as streams
-
     return _stream(spark, base, [streams.profiles_output()], "profile_stream_update",
                    source, store, files_per_batch)["customer_profiles"]
 
 
 def seed_stream_update(spark, base, source=None, store=None, files_per_batch=None):
     """Keep every customer's seed film current as rentals stream in."""
-    from reelrank.streaming import rentals as streams
-
     return _stream(spark, base, [streams.seeds_output()], "seed_stream_update",
                    source, store, files_per_batch)["customer_seeds"]
 
@@ -619,26 +635,23 @@ def recommendation_stream_refresh(spark, base, source=None, store=None, files_pe
     """Replace a customer's recommendations whenever streamed rentals change them."""
     from reelrank.sources.store import materialize
     from reelrank.sources.tables import table_path
-    from reelrank.streaming import rentals as streams
-
-    shop = Shop(spark, base)
-    neighbours, _, _ = materialize(
-        spark, _store(spark, store and f"{store}/artifacts"), "film_neighbours",
-        [table_path(base, "film_list"), table_path(base, "actor")],
-        {"k": shop.k, "top": shop.top, "weights": shop.weights.key()},
-        lambda: shop.neighbours("content"))
+    neighbours = _stored(Shop(spark, base), "film_neighbours", store and f"{store}/artifacts")
     return _stream(spark, base, [streams.recommendations_output(neighbours)],
                    "recommendation_stream_refresh", source, store, files_per_batch)["recommendations"]
 
 
 def daily_category_rentals_stream(spark, base, source=None, store=None, files_per_batch=None):
     """Rentals per day and category from the stream, late rows included."""
-    from reelrank.streaming import rentals as streams
-
     return _stream(spark, base, [streams.daily_category_output()], "daily_category_rentals_stream",
                    source, store, files_per_batch)["daily_category_rentals"]
 
 
+def seed_change_log(spark, base, source=None, store=None, files_per_batch=None):
+    """Every change of a customer's seed film, with the rental record that caused it."""
+    source, store = _stream_places(spark, base, "seed_change_log", source, store)
+    return streams.run_seed_log(spark, base, source, store, files_per_batch)
+
+
 # -------------------------------------------------------------------- graph
 
 def _neighbour_graph(shop: Shop):
@@ -652,7 +665,7 @@ def neighbour_graph_components(spark, base):
     """Connected clusters of the content neighbour graph."""
     from reelrank.operators.graph import connected_components
 
-    vertices, edges = _neighbour_graph(Shop(spark, base))
+    vertices, edges = _neighbour_graph(_shop(spark, base, "content"))
     return connected_components(vertices, edges).select(
         F.col("id").alias("film_id"), "component_id", "component_size")
 
@@ -661,7 +674,7 @@ def neighbour_graph_pagerank(spark, base):
     """PageRank of films in the content neighbour graph."""
     from reelrank.operators.graph import pagerank
 
-    shop = Shop(spark, base)
+    shop = _shop(spark, base, "content")
     vertices, edges = _neighbour_graph(shop)
     edges = edges.checkpoint()
     return pagerank(vertices, edges).select(F.col("id").alias("film_id"), "score")

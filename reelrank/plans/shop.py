@@ -20,7 +20,6 @@ from reelrank.operators import history as hist
 from reelrank.operators import neighbours as nb
 from reelrank.operators import profiles as prof
 from reelrank.operators import recommend as rec
-from reelrank.operators.rentals import latest_rentals
 from reelrank.sources.tables import ShopTables
 
 
@@ -34,7 +33,7 @@ class Shop:
         self.k = k
         self.top = top
         self._rental = rental
-        self._neighbour_tables: dict[str, DataFrame] = {}
+        self.neighbour_tables: dict[str, DataFrame] = {}
 
     # ---------------------------------------------------------------- inputs
     @property
@@ -43,7 +42,9 @@ class Shop:
 
     def with_rental(self, rental: DataFrame) -> "Shop":
         """The same shop with another rental feed (e.g. rows before a cutoff)."""
-        return Shop(self.spark, self.base, self.weights, self.k, self.top, rental)
+        shop = Shop(self.spark, self.base, self.weights, self.k, self.top, rental)
+        shop.neighbour_tables = self.neighbour_tables
+        return shop
 
     def _rental_inputs(self):
         t = self.tables
@@ -94,10 +95,10 @@ class Shop:
 
     def neighbours(self, profile: str = "content") -> DataFrame:
         """The neighbour table of a scoring profile (built once per Shop)."""
-        if profile not in self._neighbour_tables:
-            self._neighbour_tables[profile] = nb.neighbours(
+        if profile not in self.neighbour_tables:
+            self.neighbour_tables[profile] = nb.neighbours(
                 self.profile_features(profile), profile, self.k, self.weights)
-        return self._neighbour_tables[profile]
+        return self.neighbour_tables[profile]
 
     # --------------------------------------------------------------- history
     @cached_property
@@ -121,20 +122,6 @@ class Shop:
         """Distinct non-NULL customer ids of the rental feed."""
         return self.rental.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
 
-    # ---------------------------------------------------------- one customer
-    def for_customer(self, customer_id: int) -> "Shop":
-        """This shop restricted to one customer's rentals.
-
-        Every version of the customer's rentals is kept (a rental whose latest
-        version moved to another customer must not count), then the filter
-        reaches the Parquet scan as a pushed predicate.
-        """
-        r = self.rental
-        ids = r.where(F.col("customer_id") == F.lit(customer_id)).select("rental_id").distinct()
-        versions = r.join(ids, "rental_id", "left_semi")
-        mine = latest_rentals(versions).where(F.col("customer_id") == F.lit(customer_id))
-        return self.with_rental(mine)
-
     def default_customer(self) -> int | None:
         row = self.tables.patron.agg(F.min("customer_id")).collect()
         return row[0][0]

@@ -7,7 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.sources.store import _complete_versions, read_version, write_version
+from reelrank.sources.commits import commits
+from reelrank.sources.store import read_version, write_version
 
 EXPORT_SCHEMA = "FID bigint, title string, category string, CID bigint"
 
@@ -45,8 +46,8 @@ def read_export(spark: SparkSession, folder: str, version: str | None = None,
                 schema: str = EXPORT_SCHEMA) -> DataFrame:
     """Read an export (default: the newest complete one)."""
     if version is None:
-        versions = _complete_versions(spark, folder)
-        if not versions:
+        found = commits(spark, folder)
+        if not found:
             raise FileNotFoundError(f"no complete export under {folder}")
-        version = versions[-1]
+        version = found[-1].version
     return read_version(spark, folder, version, fmt="csv", schema=schema, **READ_OPTIONS)

@@ -1,9 +1,9 @@
 """Stored tables: versioned folders that are current once complete.
 
 A stored table lives under ``<root>/<name>/``. Each write goes to a fresh
-folder ``data/<version>-<unique>``; once Spark has committed it, a one-row
-marker naming that folder is written under ``commits/``. Only marked folders
-are read (the newest marker of a version wins), so a stopped job never
+folder ``data/<version>-<unique>``; once Spark has committed it, a commit
+naming that folder is added. Only committed folders are read (the newest commit
+of a version wins), so a stopped job never
 exposes half a table, and nothing is ever overwritten or deleted. Versions named by
 a content key make reuse automatic: the same inputs and parameters map to the
 same folder.
@@ -11,7 +11,6 @@ same folder.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import json
 import uuid
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.session import checkpoint_root
+from reelrank.sources.commits import add_commit, commits, read_commit
 
 
 def default_store(spark: SparkSession) -> str:
@@ -28,38 +28,15 @@ def default_store(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/reelrank-store"
 
 
-_MARKER_SCHEMA = "version string, path string, written_at timestamp"
-
-
-def _markers(spark: SparkSession, folder: str):
-    """Commit markers of ``folder``; files that are not complete markers are ignored."""
-    try:
-        rows = spark.read.schema(_MARKER_SCHEMA).option("recursiveFileLookup", "true").parquet(
-            f"{folder}/commits").select("version", "path", "written_at").collect()
-    except AnalysisException:
-        return []
-    return [r for r in rows if r["version"] is not None and r["path"] and r["written_at"] is not None]
-
-
-def _complete_versions(spark: SparkSession, folder: str) -> list[str]:
-    return sorted({r["version"] for r in _markers(spark, folder) if r["version"] is not None})
-
-
 def version_path(spark: SparkSession, folder: str, version: str) -> str:
-    rows = [r for r in _markers(spark, folder) if r["version"] == version]
-    if not rows:
+    found = commits(spark, folder, version)
+    if not found:
         raise FileNotFoundError(f"no complete version {version} under {folder}")
-    return max(rows, key=lambda r: (r["written_at"], r["path"]))["path"]
-
-
-def _mark_complete(spark: SparkSession, folder: str, version: str, path: str) -> None:
-    marker = spark.createDataFrame(
-        [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _MARKER_SCHEMA)
-    marker.coalesce(1).write.parquet(f"{folder}/commits/{version}-{uuid.uuid4().hex}")
+    return read_commit(spark, found[-1])[0]["path"]
 
 
 def is_complete(spark: SparkSession, folder: str, version: str) -> bool:
-    return version in _complete_versions(spark, folder)
+    return bool(commits(spark, folder, version))
 
 
 def write_version(df: DataFrame, folder: str, version: str, fmt: str = "parquet",
@@ -67,7 +44,7 @@ def write_version(df: DataFrame, folder: str, version: str, fmt: str = "parquet"
     """Write ``df`` as version ``version``; returns its path."""
     path = f"{folder}/data/{version}-{uuid.uuid4().hex}"
     df.write.format(fmt).options(**options).save(path)
-    _mark_complete(df.sparkSession, folder, version, path)
+    add_commit(folder, version, df.sparkSession.createDataFrame([(path,)], "path string"))
     return path
 
 
@@ -87,7 +64,7 @@ class VersionedTable:
         self.folder = folder.rstrip("/")
 
     def versions(self) -> list[int]:
-        return sorted(int(v) for v in _complete_versions(self.spark, self.folder) if v.isdigit())
+        return sorted({int(c.version) for c in commits(self.spark, self.folder) if c.version.isdigit()})
 
     def current_version(self, at_most: int | None = None) -> int | None:
         vs = [v for v in self.versions() if at_most is None or v <= at_most]

@@ -1,5 +1,7 @@
 """Plans stay on the JVM, use only equi-joins, push filters to the scan, and keep candidates far below N*N."""
 
+import tempfile
+
 import pytest
 
 from reelrank.functions.scores import DEFAULT_WEIGHTS
@@ -20,11 +22,12 @@ def test_no_pair_products_or_python(spark, data_dir, job):
     assert not [op for op in FORBIDDEN if op in plan], plan
 
 
-def test_customer_filter_reaches_the_scan(spark, data_dir):
-    shop = jobs.Shop(spark, f"{data_dir}/sf0.001").for_customer(7)
-    plan = _plan(shop.rental)
-    pushed = [part for part in plan.split("PushedFilters: ")[1:] if "EqualTo(customer_id,7)" in part.split("]")[0]]
-    assert pushed, plan
+def test_a_customer_is_looked_up(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    store = tempfile.mkdtemp(prefix="lookup-")
+    assert jobs.recommend_for_customer(spark, base, 7, store=store).count() == 5
+    mine = jobs._of_customer(jobs.Shop(spark, base), 7, store).rental
+    assert {r["customer_id"] for r in mine.collect()} == {7}
 
 
 def test_candidates_of_a_film_hardly_grow_with_the_catalogue(spark, data_dir):

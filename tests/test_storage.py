@@ -10,6 +10,7 @@ from reelrank.operators.rentals import latest_rentals
 from reelrank.operators.state import merge_rental_state
 from reelrank.plans import jobs
 from reelrank.sources.export import export_csv, read_export
+from reelrank.sources.keyed import KeyedTable
 from reelrank.sources.store import VersionedTable, input_fingerprint, materialize
 from tests.compare import rows_of_spark
 
@@ -35,6 +36,36 @@ def test_versioned_table_reads_only_committed_versions(spark):
     assert t.read(at_most=1).count() == 3
 
 
+def test_commit_rewrites_touched_buckets_only(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), "id", buckets=8)
+    rows = spark.range(100).withColumn("at", F.lit(1))
+    assert table.read() is None and table.look_up(3) is None
+    before = set(table.rewrite(None, lambda old: rows, 1).inputFiles())
+    after = table.replace(spark.createDataFrame([(3,), (500,)], "id long"), spark.createDataFrame([(3, 2)], "id long, at int"), 2)
+    assert rows_of_spark(after) == sorted([(i, 2 if i == 3 else 1) for i in range(100)], key=repr)
+    assert len(before & set(after.inputFiles())) >= 6 and len(set(after.inputFiles()) - before) in (1, 2)
+    assert len(table.look_up(3).inputFiles()) == 1
+    assert rows_of_spark(table.look_up(3)) == [(3, 2)] and table.look_up(-1).count() == 0
+    assert rows_of_spark(table.read(at_most=1)) == rows_of_spark(rows)
+
+
+def test_a_stopped_commit_changes_nothing(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), "id", buckets=4)
+    table.rewrite(None, lambda old: spark.range(10), 1)
+    files = table.read().inputFiles()
+    fails_at_last = spark.range(10).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        table.rewrite(None, lambda old: fails_at_last, 2)
+    assert table.read().inputFiles() == files
+
+
+def test_emptied_tables_keep_their_columns(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), "id", buckets=4)
+    table.rewrite(None, lambda old: spark.range(3), 1)
+    table.replace(spark.range(3), spark.range(0), 2)
+    assert table.read().columns == ["id"] and table.read().count() == 0
+
+
 def test_materialize_reuses_until_params_change(spark):
     store = tempfile.mkdtemp(prefix="store-")
     calls = []
@@ -95,6 +126,21 @@ def test_stream_restart_gives_batch_result(spark, sf01, stop_after):
     assert rows_of_spark(final["customer_seeds"]) == rows_of_spark(jobs.customer_seeds(spark, sf01))
 
 
+@pytest.mark.parametrize("order", ["rental_id", "last_update", None])
+def test_seed_log_does_not_depend_on_arrival(spark, data_dir, order):
+    from reelrank.streaming import rentals as streams
+
+    base = f"{data_dir}/sf0.001"
+    feed = spark.read.parquet(f"{base}/rental.parquet")
+    folder, store = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="log-")
+    parts = feed.repartitionByRange(3, order) if order else feed.repartition(2)
+    parts.write.mode("overwrite").parquet(folder)
+    if order == "last_update":  # Stopped, and started again.
+        streams.run_seed_log(spark, base, folder, store, files_per_batch=1, stop_after_batches=1)
+    log = streams.run_seed_log(spark, base, folder, store, files_per_batch=1)
+    assert rows_of_spark(log) == rows_of_spark(jobs.seed_change_log(spark, base, store=tempfile.mkdtemp(prefix="log-")))
+
+
 def test_stored_state_follows_the_dataset(spark, data_dir):
     store = tempfile.mkdtemp(prefix="two-sets-")
     for name in ("sf0.001", "sf0.01"):
