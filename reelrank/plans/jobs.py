@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ordering import with_position
 from reelrank.operators import catalogue as cat
+from reelrank.operators import co_rented
 from reelrank.operators import neighbours as nb
 from reelrank.operators import profiles as prof
 from reelrank.operators import recommend as rec
@@ -240,6 +241,16 @@ def similar_films_as_written(spark, base, film_id: int | None = None):
     return nb.similar_to(shop.literal_features, film_id, "as_written", shop.k, shop.weights)
 
 
+def co_rented_films(spark, base, store: str | None = None):
+    """A neighbour table from behaviour: the films most often rented by the same customers."""
+    shop = Shop(spark, base)
+
+    def build() -> DataFrame:
+        rented = rent.rentals_with_films(shop.rental, shop.tables.inventory, ("customer_id", "inventory_id"))
+        return co_rented.co_rented_films(rented.join(shop.titles.select("film_id"), "film_id"), shop.k)
+    return _materialize(shop, "co_rented_films", store, ("rental", "inventory", "film_list"), build)[0]
+
+
 def neighbour_lookup(spark, base, film_id: int | None = None, store: str | None = None):
     """The stored neighbour rows of one film, best first."""
     shop = Shop(spark, base)
