@@ -27,15 +27,22 @@ from reelrank.functions.scores import DEFAULT_WEIGHTS, Weights, ratio_score, saf
 
 #: Films of a list that are all candidates for each other.
 SHORT = 50
-LIST = ["grp", "shared"]
+LIST = ["scope", "grp", "shared"]
 
 
-def with_reach(features: DataFrame, k: int, weights: Weights) -> DataFrame:
-    """``features`` with ``wide``: whether a film's best ``k`` may lie outside its category."""
-    sizes = features.where(F.col("category").isNotNull()).groupBy("category").agg(F.count(F.lit(1)).alias("_size"))
+def _with_flags(films: DataFrame) -> DataFrame:
+    for name, value in {"asks": True, "offers": True, "scope": ""}.items():
+        films = films if name in films.columns else films.withColumn(name, F.lit(value))
+    return films
+
+
+def with_reach(films: DataFrame, k: int, weights: Weights) -> DataFrame:
+    """``films`` with ``wide``: whether a film's best ``k`` may lie outside its category."""
+    films = _with_flags(films)
+    sizes = films.where("offers and category is not null").groupBy("scope", "category").agg(F.count(F.lit(1)).alias("_size"))
     dominant = weights.category > weights.actors + weights.price + weights.length
     enough = F.lit(dominant) & F.coalesce(F.col("_size") > k, F.lit(False))
-    return features.join(sizes, "category", "left").withColumn("wide", ~enough).drop("_size")
+    return films.join(sizes, ["scope", "category"], "left").withColumn("wide", ~enough).drop("_size")
 
 
 def _closest(lists: DataFrame, m: int, weights: Weights) -> DataFrame:
@@ -75,7 +82,7 @@ def _closest(lists: DataFrame, m: int, weights: Weights) -> DataFrame:
              + F.lit(weights.length) * ratio_score(F.col("l"), F.col("o_l")))
     point = [*LIST, "size", "p", "l"]
     tops = best(pairs.withColumn("score", score), point, "score", "other", m).select(*point, "other")
-    return lists.where("asks").join(tops, point).select("film_id", F.col("other").alias("other_film_id"))
+    return lists.where("asks").join(tops, point).select("scope", "film_id", F.col("other").alias("other_film_id"))
 
 
 def _named_by_all_in_common(lists: DataFrame) -> DataFrame:
@@ -90,21 +97,22 @@ def candidates(films: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS,
                most_shared: int | None = None) -> DataFrame:
     """``film_id, other_film_id`` pairs with the best ``k`` others of every film.
 
-    ``films`` has features, ``wide``, and optionally ``asks`` (films that look for others) and
-    ``offers`` (films that may be found); all do both by default. With ``most_shared``,
-    lists are divided by so many cast members only, and a few of the best can be missed.
+    ``films`` has features, and optionally ``asks`` (films that look for others), ``offers``
+    (films that may be found), and ``scope``: films find only others of the same scope, which
+    is then the first column of the result. With ``most_shared``, lists are divided by so many
+    cast members only, and a few of the best can be missed.
     """
-    for flag in ("asks", "offers"):
-        films = films if flag in films.columns else films.withColumn(flag, F.lit(True))
+    scoped = "scope" in films.columns
+    films = _with_flags(films) if "wide" in films.columns else with_reach(films, k, weights)
     films = films.where("asks or offers").select(
-        "film_id", "asks", "offers", "wide", "category", F.coalesce("price", F.lit(0.0)).alias("p"),
+        "scope", "film_id", "asks", "offers", "wide", "category", F.coalesce("price", F.lit(0.0)).alias("p"),
         F.coalesce("length", F.lit(0.0)).alias("l"), F.size("actors").alias("size"), F.col("actors").alias("cast"))
     lists = films.where(F.col("category").isNotNull()).withColumn("grp", F.concat(F.lit("c:"), "category"))
     if not films.where("asks and wide").isEmpty():
         lists = lists.unionByName(films.withColumn("grp", F.lit("*")).withColumn("asks", F.expr("asks and wide")))
     lists = lists.drop("category", "wide").withColumn("shared", F.array().cast("array<string>"))
 
-    found = films.select("film_id", F.col("film_id").alias("other_film_id")).limit(0)
+    found = films.select("scope", "film_id", F.col("film_id").alias("other_film_id")).limit(0)
     level = 0
     while True:
         sizes = lists.groupBy(*LIST).agg(
@@ -112,11 +120,11 @@ def candidates(films: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS,
         lists = lists.join(sizes.where("asked and offered > 0").drop("asked"), LIST).checkpoint()
         few, many = lists.where(F.col("offered") <= short), lists.where(F.col("offered") > short)
         found = found.unionByName(few.where("asks").select(*LIST, "film_id").join(
-            few.where("offers").select(*LIST, F.col("film_id").alias("other_film_id")), LIST).drop(*LIST))
+            few.where("offers").select(*LIST, F.col("film_id").alias("other_film_id")), LIST).drop("grp", "shared"))
         if many.isEmpty():
             break
         if level == 1:  # Whoever shares a member with a short list has been found.
-            film = Window.partitionBy("film_id", "grp")
+            film = Window.partitionBy("film_id", "scope", "grp")
             many = many.withColumn("cast", F.collect_set(F.element_at("shared", 1)).over(film))
         if level > 0:
             many = _named_by_all_in_common(many)
@@ -127,4 +135,5 @@ def candidates(films: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS,
         lists = many.drop("members", "offered").withColumn("more", F.explode(F.array_except("cast", "shared"))).withColumn(
             "shared", longer).drop("more").dropDuplicates(["film_id", *LIST])
         level += 1
-    return found.where(F.col("film_id") != F.col("other_film_id")).distinct()
+    found = found.where(F.col("film_id") != F.col("other_film_id"))
+    return (found if scoped else found.drop("scope")).distinct()

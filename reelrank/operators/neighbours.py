@@ -34,7 +34,7 @@ def pair_terms(profile: str, x: dict, y: dict) -> dict:
 
 def score_pairs(pairs: DataFrame, features: DataFrame, profile: str = "content",
                 weights: Weights = DEFAULT_WEIGHTS, with_terms: bool = False) -> DataFrame:
-    """Score ``film_id, other_film_id`` pairs against the feature table."""
+    """Score ``film_id, other_film_id`` pairs against the feature table; other columns stay."""
     x = _prefixed(features, "x_")
     y = _prefixed(features, "y_")
     joined = (
@@ -42,7 +42,7 @@ def score_pairs(pairs: DataFrame, features: DataFrame, profile: str = "content",
         .join(y, F.col("other_film_id") == F.col("y_film_id"))
     )
     terms = pair_terms(profile, side("x_", True), side("y_", True))
-    cols = [F.col("film_id"), F.col("other_film_id")]
+    cols = [F.col(c) for c in pairs.columns]
     if with_terms:
         cols += [t.alias(name) for name, t in terms.items()]
     cols.append(blend(terms, weights).alias("relevance"))
@@ -58,10 +58,34 @@ def top_k(scored: DataFrame, k: int = 5) -> DataFrame:
 
 def content_neighbours(features: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Each film's ``min(k, N-1)`` best other films under the content score."""
-    pairs = content_search.candidates(content_search.with_reach(features, k, weights), k, weights)
+    pairs = content_search.candidates(features.select(*FEATURE_COLUMNS), k, weights)
     return top_k(score_pairs(pairs, features, "content", weights), k)
 
 
+def with_new_films(stored: DataFrame, features: DataFrame, new: DataFrame, k: int = 5,
+                   weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """The rows of ``stored`` content neighbours that change when the films ``new`` join.
+
+    ``features`` cover the whole catalogue, ``new`` has ``film_id``. New films look for
+    neighbours everywhere; the others only among the new ones, and only films that a new
+    one reaches with at least their last neighbour's score get new rows. A film's rows are
+    returned all together.
+    """
+    marked = content_search.with_reach(features.select(*FEATURE_COLUMNS), k, weights).drop("asks", "offers", "scope").join(
+        new.select("film_id").distinct().withColumn("new", F.lit(True)), "film_id", "left").withColumn("new", F.coalesce("new", F.lit(False)))
+
+    def scored(**flags) -> DataFrame:
+        return score_pairs(content_search.candidates(marked.withColumns(flags), k, weights), features, "content", weights)
+
+    last = stored.where(F.col("rank") == k).select("film_id", F.col("relevance").alias("_last"))
+    reached = scored(asks=~F.col("new"), offers=F.col("new")).join(last, "film_id", "left").where(
+        F.col("_last").isNull() | (F.col("relevance") >= F.col("_last") - TIE)).drop("_last").checkpoint()
+    before = stored.join(reached.select("film_id").distinct(), "film_id", "left_semi").select(
+        "film_id", F.col("similar_film_id").alias("other_film_id"), "relevance")
+    changed = before.unionByName(reached).dropDuplicates(["film_id", "other_film_id"])
+    return top_k(changed.unionByName(scored(asks=F.col("new"), offers=F.lit(True))), k)
+
+
 def approximate_content_neighbours(features: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Like ``content_neighbours`` from fewer candidates; every returned relevance is exact.
 
@@ -69,7 +93,7 @@ def approximate_content_neighbours(features: DataFrame, k: int = 5, weights: Wei
     cast member. Others that share several members, but differ in price or length, can be missed.
     """
     pairs = content_search.candidates(
-        content_search.with_reach(features, k, weights), k, weights, short=content_search.SHORT // 10, most_shared=1)
+        features.select(*FEATURE_COLUMNS), k, weights, short=content_search.SHORT // 10, most_shared=1)
     return top_k(score_pairs(pairs, features, "content", weights), k)
 
 

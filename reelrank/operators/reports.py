@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.rentals import latest_rentals, rentals_with_films
+from reelrank.operators.seed_log import seeds_at
 
 
 def film_rental_counts(rental: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -221,3 +222,12 @@ def mutual_neighbours(table: DataFrame) -> DataFrame:
     return a.join(b, ["film_id", "other_film_id"]).where(
         F.col("film_id") < F.col("other_film_id")
     ).select("film_id", "other_film_id", "relevance", "rank_of_other", "rank_of_film")
+
+
+def take_up(rented: DataFrame, log: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Per month of ``rented`` (``customer_id, film_id, rental_date``): rentals, those with a seed then, and those of its neighbours."""
+    then = seeds_at(rented.select("customer_id", "film_id", F.col("rental_date").alias("at")), log).withColumn("seed_film_id", F.col("seed.film_id"))
+    offered = neighbours.select(F.col("film_id").alias("seed_film_id"), F.col("similar_film_id").alias("film_id"), F.lit(1).alias("taken"))
+    return then.join(offered, ["seed_film_id", "film_id"], "left").groupBy(F.trunc("at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rentals"), F.count("seed_film_id").alias("with_recommendation"), F.count("taken").alias("taken_up")).withColumn(
+        "take_up_rate", F.try_divide(F.col("taken_up").cast("double"), F.col("with_recommendation").cast("double")))

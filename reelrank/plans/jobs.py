@@ -13,22 +13,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.ordering import with_position
+from reelrank.functions.ordering import best, with_position
 from reelrank.operators import catalogue as cat
 from reelrank.operators import co_rented
 from reelrank.operators import neighbours as nb
 from reelrank.operators import profiles as prof
 from reelrank.operators import recommend as rec
-from reelrank.operators import reports
 from reelrank.operators import rentals as rent
+from reelrank.operators import reports, seed_log
+from reelrank.operators.content_search import candidates
 from reelrank.operators.state import merge_rental_state, rentals_of, touched_customers
 from reelrank.plans.shop import Shop
 from reelrank.sources.keyed import KeyedTable
+from reelrank.sources.snapshot import load_snapshot, read_files
 from reelrank.sources.store import VersionedTable, artifact_key, default_store, materialize, version_path
 from reelrank.sources.tables import TABLE_NAMES, table_path
 from reelrank.streaming import rentals as streams
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
+NEW_SINCE = dt.datetime(2022, 12, 1)
 #: Films drawn from the catalogue for each rented one when blend weights are fitted.
 OTHERS = 4
 
@@ -251,6 +254,85 @@ def co_rented_films(spark, base, store: str | None = None):
     return _materialize(shop, "co_rented_films", store, ("rental", "inventory", "film_list"), build)[0]
 
 
+def new_film_audience(spark, base, film_ids=None, since: dt.datetime = NEW_SINCE, store: str | None = None):
+    """Add new films to the stored neighbour table and list the customers they now go to.
+
+    New are the listed films, or by default those that got a category at ``since`` or
+    later. The table of the other films is built once; new films are then brought into it, and
+    only the buckets of films that get other neighbours are written.
+    """
+    shop, seen = Shop(spark, base), {}
+    features = shop.content_features
+    if film_ids is None:
+        new = shop.tables.film_category.where(F.col("last_update") >= F.lit(since)).select("film_id")
+    else:
+        new = _ids_frame(spark, film_ids, "film_id")
+    new = features.select("film_id").join(new, "film_id", "left_semi").persist()
+    chosen = since if film_ids is None else sorted({int(i) for i in film_ids})
+    key = artifact_key(spark, [table_path(base, t) for t in ("film_list", "actor", "film_category")],
+                       {"k": shop.k, "weights": shop.weights.key(), "new": chosen}, seen)
+    table = KeyedTable(spark, f"{_store(spark, store)}/growing_neighbours/{key}", "film_id")
+    stored = table.read(at_most=1)
+    if stored is None:
+        stored = table.rewrite(None, lambda _: nb.neighbours(features.join(new, "film_id", "left_anti"), "content", shop.k, shop.weights), 1)
+    changed = nb.with_new_films(stored, features, new, shop.k, shop.weights).checkpoint()
+    updated = table.replace(changed.select("film_id").distinct(), changed, 2)
+    audience = updated.join(new.withColumnRenamed("film_id", "similar_film_id"), "similar_film_id", "left_semi")
+    return _stored(shop, "customer_seeds", store, seen).select("customer_id", "seed_film_id").join(
+        audience.withColumnRenamed("film_id", "seed_film_id"), "seed_film_id").select(
+        F.col("similar_film_id").alias("film_id"), "customer_id", "seed_film_id", "rank", "relevance")
+
+
+def in_stock_recommendations(spark, base, store: str | None = None):
+    """Each customer's five films most like their seed that have a free copy in their store.
+
+    Films are searched once for each store and seed, among those with a free copy there.
+    """
+    shop = Shop(spark, base)
+    t, features = shop.tables, shop.content_features
+    out = rent.latest_rentals(shop.rental.select("rental_id", "inventory_id", "return_date", "last_update")).where("return_date is null")
+    free = t.inventory.join(out, "inventory_id", "left_anti").groupBy("store_id", "film_id").agg(F.count(F.lit(1)).alias("free_copies"))
+    seeds = _stored(shop, "customer_seeds", store).join(t.patron.select("customer_id", "store_id"), "customer_id").select(
+        "customer_id", "store_id", "seed_film_id").persist()
+    roles = free.select("store_id", "film_id", F.lit(False).alias("asks"), F.lit(True).alias("offers")).unionByName(
+        seeds.select("store_id", F.col("seed_film_id").alias("film_id"), F.lit(True).alias("asks"), F.lit(False).alias("offers"))).groupBy(
+        F.col("store_id").cast("string").alias("scope"), "film_id").agg(F.bool_or("asks").alias("asks"), F.bool_or("offers").alias("offers"))
+    pairs = candidates(features.join(roles, "film_id"), shop.k, shop.weights)
+    similar = best(nb.score_pairs(pairs, features, "content", shop.weights), ["scope", "film_id"], "relevance", "other_film_id", shop.k)
+    similar = similar.select(F.col("scope").cast("int").alias("store_id"), F.col("film_id").alias("seed_film_id"), F.col("other_film_id").alias("film_id"),
+                             F.col("rank").cast("int").alias("rank"), "relevance").join(free, ["store_id", "film_id"])
+    return seeds.join(similar, ["store_id", "seed_film_id"]).join(shop.titles.select("film_id", "title"), "film_id").select(
+        "customer_id", "seed_film_id", "rank", "film_id", "title", "relevance", "free_copies")
+
+
+def neighbour_recall_report(spark, base, store: str | None = None):
+    """How many of the exact neighbours the approximate searches find, for each score.
+
+    Each run adds its rows, with its time, to the history that ``neighbour_recall_history`` reads.
+    """
+    shop = Shop(spark, base)
+    found = {
+        "content": nb.approximate_content_neighbours(shop.content_features, shop.k, shop.weights),
+        "as_written": nb.as_written_neighbours(shop.literal_features, shop.k, shop.weights, share=0.5),
+    }
+    films = shop.titles.agg(F.count(F.lit(1)).alias("films"))
+    rows = []
+    for profile, approximate in found.items():
+        exact = _stored(shop, _neighbour_table(profile), store)
+        hits = exact.join(approximate.select("film_id", "similar_film_id").withColumn("hit", F.lit(1)), ["film_id", "similar_film_id"], "left")
+        rows.append(hits.agg(F.count(F.lit(1)).alias("exact_neighbours"), F.count("hit").alias("recovered")).join(films).select(
+            F.lit(profile).alias("profile"), "films", "exact_neighbours", "recovered",
+            F.try_divide(F.col("recovered").cast("double"), F.col("exact_neighbours").cast("double")).alias("recall")))
+    report = rows[0].unionByName(rows[1]).checkpoint()
+    report.withColumn("run_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{_store(spark, store)}/neighbour_recall")
+    return report
+
+
+def neighbour_recall_history(spark, store: str | None = None):
+    """All rows of ``neighbour_recall_report`` so far, with the time of each run."""
+    return spark.read.parquet(f"{_store(spark, store)}/neighbour_recall")
+
+
 def neighbour_lookup(spark, base, film_id: int | None = None, store: str | None = None):
     """The stored neighbour rows of one film, best first."""
     shop = Shop(spark, base)
@@ -431,6 +513,19 @@ def recommendation_backtest(spark, base, cutoff: dt.datetime = DEFAULT_CUTOFF):
     )
 
 
+def recommendation_take_up(spark, base, store: str | None = None):
+    """Per month, how many rentals were of a film recommended to that customer at that moment."""
+    shop, seen = _shop(spark, base, "content"), {}
+    t = shop.tables
+
+    def build() -> DataFrame:
+        facts = seed_log.film_facts(t.inventory, t.film_category, t.category, t.film_list)
+        return seed_log.seed_changes(seed_log.spells(shop.rental, facts, t.patron), top=shop.top)
+    log = _materialize(shop, "seed_changes", store, (*RENTAL_TABLES, "film_list"), build, seen)[0]
+    rented = rent.rentals_with_films(shop.rental, t.inventory, ("customer_id", "inventory_id", "rental_date"))
+    return reports.take_up(rented.where("customer_id is not null"), log, shop.neighbours("content"))
+
+
 # ------------------------------------------------------------------ reports
 
 def film_rental_counts(spark, base):
@@ -519,16 +614,16 @@ def recommendations_csv_export(spark, base, folder: str | None = None):
     return read_export(spark, folder, version)
 
 
-def source_snapshot_load(spark, base, snapshot_folder: str | None = None, version: str | None = None):
+def source_snapshot_load(spark, base, snapshot_folder: str | None = None, version: str | None = None, read=None):
     """Copy the seven tables with their declared schemas into a versioned
-    snapshot; one row per table with the rows read."""
-    import datetime
-
-    from reelrank.sources.snapshot import load_snapshot, read_files
+    snapshot; one row per table with the rows read.
 
+    ``read(name)`` returns a table from elsewhere, such as a database:
+    ``lambda name: read_jdbc(spark, url, name)``.
+    """
     snapshot_folder = snapshot_folder or f"{_store(spark, None)}/snapshots"
-    version = version or datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return load_snapshot(spark, lambda name: read_files(spark, base, name), snapshot_folder, version)
+    version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return load_snapshot(spark, read or (lambda name: read_files(spark, base, name)), snapshot_folder, version)
 
 
 # The default statement of the SQL source job: rentals per category in a year.

@@ -55,28 +55,38 @@ def read_files(spark: SparkSession, base: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base, name)), name)
 
 
+#: The column that splits each table into ranges.
+RANGE_KEYS = {"category": "category_id", "actor": "actor_id", "film_category": "film_id", "film_list": "FID",
+              "inventory": "inventory_id", "patron": "customer_id", "rental": "rental_id"}
+
+
+def key_ranges(key: str, bounds: list) -> list[str]:
+    """Conditions that cover every row once: up to the first bound or NULL, between, and above the last."""
+    bounds = sorted(set(bounds))
+    if not bounds:
+        return ["1 = 1"]
+    between = [f"{key} > {low} AND {key} <= {high}" for low, high in zip(bounds, bounds[1:])]
+    return [f"{key} <= {bounds[0]} OR {key} IS NULL", *between, f"{key} > {bounds[-1]}"]
+
+
 def read_jdbc(spark: SparkSession, url: str, name: str, user_env: str | None = None,
-              password_env: str | None = None, partition_column: str | None = None,
-              lower_bound: int | None = None, upper_bound: int | None = None,
-              num_partitions: int | None = None, driver: str | None = None) -> DataFrame:
-    """Read a whole table from a database over JDBC.
-
-    Credentials come from the named environment variables and are never
-    stored. With ``partition_column`` and bounds the read is split into
-    ``num_partitions`` parallel range queries.
+              password_env: str | None = None, ranges: int = 8, driver: str | None = None) -> DataFrame:
+    """Read a whole table from a database over JDBC, in ``ranges`` parallel queries.
+
+    The database says where its keys lie, so that each query returns about as many rows
+    however unevenly they are numbered. Credentials come from the named environment
+    variables and are never stored.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
-    if user_env:
-        reader = reader.option("user", os.environ[user_env])
-    if password_env:
-        reader = reader.option("password", os.environ[password_env])
-    if driver:
-        reader = reader.option("driver", driver)
-    if partition_column:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
-                  .option("numPartitions", str(num_partitions or 8)))
-    return conform(reader.load(), name)
+    options = {"user": user_env and os.environ[user_env], "password": password_env and os.environ[password_env], "driver": driver}
+    options = {k: v for k, v in options.items() if v}
+    conditions = ["1 = 1"]
+    if ranges > 1:
+        key = RANGE_KEYS[name]
+        tiles = f"SELECT {key} AS k, NTILE({ranges}) OVER (ORDER BY {key}) AS tile FROM {name} WHERE {key} IS NOT NULL"
+        bounds = spark.read.format("jdbc").options(
+            url=url, query=f"SELECT MAX(k) AS bound FROM ({tiles}) tiles WHERE tile < {ranges} GROUP BY tile", **options).load()
+        conditions = key_ranges(key, [r[0] for r in bounds.collect()])
+    return conform(spark.read.jdbc(url, name, predicates=conditions, properties=options), name)
 
 
 def load_snapshot(spark: SparkSession, read, snapshot_folder: str, version: str,

@@ -97,7 +97,7 @@ def made_up_films(spark, count=150):
 @pytest.mark.parametrize("weights", [DEFAULT_WEIGHTS, Weights(0.3, 0.4, 0.2, 0.1)])
 def test_lists_are_divided_without_losing_a_film(spark, weights):
     films = made_up_films(spark)
-    pairs = content_search.candidates(content_search.with_reach(films, 5, weights), 5, weights, short=4)
+    pairs = content_search.candidates(films, 5, weights, short=4)
     found = nb.top_k(nb.score_pairs(pairs, films, "content", weights))
     everything = films.select("film_id").crossJoin(films.select(F.col("film_id").alias("other_film_id")))
     assert rows_of_spark(found) == rows_of_spark(nb.top_k(nb.score_pairs(everything, films, "content", weights)))
@@ -106,3 +106,21 @@ def test_lists_are_divided_without_losing_a_film(spark, weights):
 def test_literal_search_of_made_up_films(spark):
     films = made_up_films(spark)
     assert rows_of_spark(nb.neighbours(films, "as_written")) == rows_of_spark(brute_force(films, "as_written"))
+
+
+def test_joining_films_equal_a_full_rebuild(spark):
+    films = made_up_films(spark)
+    new = films.where("film_id % 7 = 0")
+    table = nb.neighbours(films.join(new, "film_id", "left_anti"), "content").checkpoint()
+    for _ in range(2):  # The second time nothing changes.
+        changed = nb.with_new_films(table, films, new)
+        table = table.join(changed, "film_id", "left_anti").unionByName(changed).checkpoint()
+        assert rows_of_spark(table) == rows_of_spark(nb.neighbours(films, "content"))
+
+
+def test_films_find_others_of_their_scope(spark):
+    films = made_up_films(spark, 80)
+    halves = films.withColumn("scope", F.when(F.col("film_id") % 2 == 0, "even").otherwise("odd"))
+    found = nb.top_k(nb.score_pairs(content_search.candidates(halves), films))
+    parts = [nb.neighbours(films.where(f"film_id % 2 = {r}"), "content") for r in (0, 1)]
+    assert rows_of_spark(found) == rows_of_spark(parts[0].unionByName(parts[1]))

@@ -4,8 +4,7 @@ import tempfile
 
 import pytest
 
-from reelrank.functions.scores import DEFAULT_WEIGHTS
-from reelrank.operators.content_search import candidates, with_reach
+from reelrank.operators.content_search import candidates
 from reelrank.plans import jobs
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -33,6 +32,6 @@ def test_a_customer_is_looked_up(spark, data_dir):
 def test_candidates_of_a_film_hardly_grow_with_the_catalogue(spark, data_dir):
     per_film = []
     for scale in ("sf0.01", "sf0.1"):
-        films = with_reach(jobs.Shop(spark, f"{data_dir}/{scale}").content_features, 5, DEFAULT_WEIGHTS)
+        films = jobs.Shop(spark, f"{data_dir}/{scale}").content_features
         per_film.append(candidates(films).count() / films.count())
     assert per_film[1] < 2 * per_film[0]
