@@ -1,14 +1,15 @@
 """SentencePiece encoding and decoding over a relational lattice of words.
 
-No piece of a model joins what stands before a space with the space, so a text's
-ids are those of its words. Each distinct word of the corpus is encoded once: its
+No piece of a model joins what stands before a space with the space, and most models join
+letters with letters only. A text's ids are then those of its runs of letters and of other
+signs, here called words. Each distinct word of the corpus is encoded once: its
 substrings up to the longest piece are exploded and joined to the piece table,
 which gives the edges of its lattice; the edges are grouped by word and folded
 with ``aggregate``. Models of type BPE apply merges in the order of their scores,
 so the fold takes the edges in that order: an edge is applied when it joins two
 neighbouring segments. Its state is a bit mask of the segments' borders.
 
-The words' ids are stored, the most frequent ``MAX_STORED`` of them in a table that
+The words' ids are stored, the most frequent ``MOST_WORDS`` of them in a table that
 every task loads. Documents with other words get these through a join.
 
 NULL and empty texts have no ids. The sign U+2581 is read as a space, as the library
@@ -18,6 +19,7 @@ does. Characters without a piece become their UTF-8 bytes. Words longer than
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,26 +30,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.files import arrow_slices, new_folder
-from reelrank.llm.word_ids import FEW_WORDS, MAX_STORED, StoredWords, WordIds, count_words
+from reelrank.llm.word_ids import StoredWords, WordIds, count_words
 
 SPACE = "▁"
 MAX_CHARS = 60
+#: Most words in the table that every task loads, at about 24 bytes each.
+MOST_WORDS = 4_000_000
 #: Stands for the id of a character without a piece; ids are below.
 NO_PIECE = 2**24 - 1
 
 
-def split_words(text: str | None) -> list[str]:
-    """Words with the spaces before them, as pieces write them."""
-    if not text:
-        return []
-    words, spaces = [], SPACE
-    for field in text.replace(SPACE, " ").split(" "):
-        if field:
-            words.append(spaces + field)
-            spaces = SPACE
-        else:
-            spaces += SPACE
-    return words if len(spaces) == 1 else [*words, spaces[1:]]
+class Splitter:
+    """Splits texts where no piece of a model reaches across; spaces go with what follows."""
+
+    def __init__(self, model_file: str):
+        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
+        letters = "".join(sorted({c for piece in pieces for c in piece if c.isalpha()}))
+        runs = re.compile(f"{SPACE}*(?:[{letters}]+|[^{letters}{SPACE}]+)|{SPACE}+") if letters else None
+        apart = runs is not None and all(runs.fullmatch(piece) for piece in pieces)
+        self.pattern = runs if apart else re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+    def __call__(self, text: str | None) -> list[str]:
+        return self.pattern.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+
+def encode_long(model: sentencepiece.SentencePieceProcessor, word: str) -> list[int]:
+    """The library's ids of a word that the lattice does not take."""
+    if word[0] == SPACE:
+        return model.encode(word[1:])
+    # The library starts texts with a space; another word before this one keeps it away.
+    other = "." if word[0].isalpha() else "a"
+    return model.encode(other + word)[len(model.encode(other)) :]
 
 
 def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
@@ -96,13 +110,14 @@ def encode_words(words: DataFrame, model_file: str) -> DataFrame:
         transform(path, e -> int(e & {NO_PIECE}))) AS ids""")
 
 
-def encode(docs: DataFrame, model_file: str, id: str = "doc_id", text: str = "text", most: int = MAX_STORED) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, id: str = "doc_id", text: str = "text", most: int = MOST_WORDS) -> DataFrame:
     """``id, ids, restored`` for every row of ``docs``; ``restored`` tells whether the ids decode to the text."""
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    folder = new_folder(docs.sparkSession, "words")
+    folder, split_words = new_folder(docs.sparkSession, "words"), Splitter(model_file)
     encode_words(count_words(docs, split_words).where(F.length("word") <= MAX_CHARS), model_file).write.parquet(folder)
     words = docs.sparkSession.read.parquet(folder)
-    stored = StoredWords(words, "ids", np.int32, most)
+    small = sentencepiece.SentencePieceProcessor(model_file=model_file).get_piece_size() <= 2**16
+    stored = StoredWords(words, "ids", np.uint16 if small else np.int32, most)
     rest = F.lit(None).cast("array<struct<word: string, ids: array<int>>>")
     if stored.complete:
         docs = docs.withColumn("rest", rest)
@@ -130,10 +145,10 @@ def encode(docs: DataFrame, model_file: str, id: str = "doc_id", text: str = "te
         others: dict[str, list[int]] = {}
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
 
-        def ids_of(new: list[str]) -> list:
-            return [x if x is not None else others[w] if len(w) <= MAX_CHARS else model.encode(w[1:]) for w, x in zip(new, stored.find(new))]
+        def encode_rest(words: list[str]) -> list[list[int]]:
+            return [others[w] if len(w) <= MAX_CHARS else encode_long(model, w) for w in words]
 
-        encoder = WordIds(split_words, ids_of, FEW_WORDS)
+        encoder = WordIds(split_words, lambda new: stored.ids_of(new, encode_rest))
         text_of = decoder(model_file)
         for part in arrow_slices(batches):
             others.clear()

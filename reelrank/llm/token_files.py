@@ -10,8 +10,9 @@ the parts in document order. A part is a sequence of blocks: three little-endian
 64-bit numbers (documents, ids, bytes of ranks), the documents' ids as 64-bit and
 their token counts as 32-bit integers, the control bytes and the bytes of the ranks.
 
-Words are encoded once per task and put together again: the tokenizer never
-joins what ASCII white space parts. NULL texts count as empty and hold the end id
+Each distinct word is encoded once and its ids are stored: the tokenizer never
+joins what ASCII white space parts. Tasks load the ids of the ``MOST_WORDS`` most frequent
+words, and encode others themselves. NULL texts count as empty and hold the end id
 alone. Documents without an id come first, and are read back without one.
 """
 
@@ -19,19 +20,22 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelrank.llm.files import new_file, new_folder, open_file, read_file, slices, write_file
-from reelrank.llm.word_ids import MAX_WORDS, WordIds
+from reelrank.llm.word_ids import StoredWords, WordIds, count_words
 
+#: Most words in the table that every task loads, at about 24 bytes each.
+MOST_WORDS = 4_000_000
 _NO_ID = np.iinfo(np.int64).min
 #: Widths in bytes of the four ranks that a control byte describes.
 WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -62,44 +66,46 @@ def split_words(text: str | None) -> list[bytes]:
     return (data if b"<|" in data else data.lower()).split()
 
 
-def word_encoder(tokenizer_file: str) -> WordIds:
+def _encode(tokenizer: Tokenizer, words: list[bytes]) -> list[list[int]]:
+    return [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+
+
+def _load(tokenizer_file: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return Tokenizer.from_file(tokenizer_file)
 
-    def encode(words: list[bytes]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
 
-    return WordIds(split_words, encode)
+def encode_words(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``word, n, ids`` of every distinct word of ``docs.text``, stored."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _load(tokenizer_file)
+        for batch in batches:
+            ids = _encode(tokenizer, batch["word"].cast(pa.binary()).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(ids, pa.list_(pa.int32()))], ["word", "n", "ids"])
+
+    folder = new_folder(docs.sparkSession, "token-words")
+    count_words(docs, split_words).mapInArrow(encode, "word string, n long, ids array<int>").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
 def _with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
 
-def rank_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> np.ndarray:
-    """Token ids from the most frequent one on; equal counts by id."""
-
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[bytes] = Counter()
-        for part in slices(batches):
-            for text in part["text"]:
-                counts.update(split_words(text))
-            counts[b""] += len(part)  # stands for the end ids
-            if len(counts) > MAX_WORDS:
-                yield pd.DataFrame({"word": counts.keys(), "n": counts.values()})
-                counts.clear()
-        yield pd.DataFrame({"word": counts.keys(), "n": counts.values()})
+def rank_ids(words: DataFrame, texts: int, end_id: int) -> np.ndarray:
+    """Token ids from the most frequent one on, with ``end_id`` once for each text; equal counts by id."""
 
-    def count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(tokenizer_file)
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lengths = encoder.encode(batch["word"].tolist())
-            ids = np.append(ids, end_id)
-            weights = np.append(np.repeat(batch["n"], lengths), batch["n"][batch["word"] == b""].sum())
-            yield pd.DataFrame({"id": ids, "n": weights}).groupby("id", as_index=False).sum()
-
-    words = docs.select("text").mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = words.mapInPandas(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+            ids, place = np.unique(batch["ids"].flatten().to_numpy(), return_inverse=True)
+            weights = np.repeat(batch["n"].to_numpy(), pc.list_value_length(batch["ids"]).to_numpy())
+            counts = np.zeros(len(ids), np.int64)
+            np.add.at(counts, place, weights)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts)], ["id", "n"])
+
+    counts = words.select("n", "ids").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = pd.concat([counts, pd.DataFrame({"id": [end_id], "n": [texts]})]).groupby("id", as_index=False).sum()
     return counts.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy("<u4")
 
 
@@ -111,12 +117,15 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, id: str = "d
     spark = docs.sparkSession
     folder = new_folder(spark, "tokens")
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    by_rank = rank_ids(docs, tokenizer_file, end_id)
+    words = encode_words(docs, tokenizer_file)
+    by_rank = rank_ids(words, docs.count(), end_id)
+    stored = StoredWords(words, "ids", np.uint16 if by_rank.max(initial=0) < 2**16 else np.uint32, MOST_WORDS)
     write_file(f"{folder}/ranks.u32", by_rank.tobytes())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, written = TaskContext.get().partitionId(), 0
-        encode = word_encoder(tokenizer_file)
+        tokenizer = _load(tokenizer_file)
+        encode = WordIds(split_words, lambda new: stored.ids_of(new, lambda rare: _encode(tokenizer, rare)))
         ids_by_rank = np.frombuffer(read_file(f"{folder}/ranks.u32"), "<u4")
         ranks = np.zeros(int(ids_by_rank.max(initial=0)) + 1, np.int64)
         ranks[ids_by_rank] = np.arange(len(ids_by_rank))

@@ -10,8 +10,8 @@ compressed blocks. A sparse directory holds the first key and the place of every
 block; a lookup searches it by bisection, reads the one block by its range, searches
 that, and reads the record by its range.
 
-NULL payloads and URLs count as empty. Each row is a record; of rows that repeat page
-id and URL, a lookup returns one record for each key asked for. Only small columns take part in the search for equal payloads.
+NULL payloads and URLs count as empty. Each row is a record, whether its page id is NULL or
+repeats; keys end in the payload's digest, so that no record hides another. Only small columns take part in the search for equal payloads.
 """
 
 from __future__ import annotations
@@ -42,20 +42,21 @@ NO_DATE = "1970-01-01T00:00:00Z"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def url_key(url: str | None, page_id: int) -> str:
-    """``com,example,www)/path?query`` and the page id, in an order that sorts as text."""
+def url_key(url: str | None, page_id: int | None, digest: str = "") -> str:
+    """``com,example,www)/path?query``, page id and digest, in an order that sorts as text."""
+    rest = f"{'' if page_id is None else format(page_id, '020d')} {digest[:16]}"
     try:
         parts = urlsplit(url or "")
         host = ",".join(reversed((parts.hostname or "").split(".")))
     except ValueError:  # not a URL
-        return f"){url} {page_id:020d}"
-    return f"{host}){parts.path or '/'}{'?' + parts.query if parts.query else ''} {page_id:020d}"
+        return f"){url} {rest}"
+    return f"{host}){parts.path or '/'}{'?' + parts.query if parts.query else ''} {rest}"
 
 
-def _record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     head = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>"),
             ("WARC-Date", NO_DATE), ("WARC-Target-URI", " ".join(url.split())), ("WARC-Payload-Digest", f"sha256:{digest}"),
-            ("Page-ID", page_id), ("Payload-Length", len(payload))]
+            ("Page-ID", "" if page_id is None else page_id), ("Payload-Length", len(payload))]
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     if refers_to is None:
         block += payload
@@ -75,10 +76,11 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
 def write_archives(pages: DataFrame) -> DataFrame:
     """Write ``page_id, url, html`` rows; returns ``key, file, offset, length`` per record."""
     folder = new_folder(pages.sparkSession, "warc")
-    pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
-    facts = pages.where(F.octet_length("payload") >= MIN_REVISIT).select("page_id", F.sha2("payload", 256).alias("digest"))
+    pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    facts = pages.where(F.octet_length("payload") >= MIN_REVISIT).select("page_id", "digest")
     firsts = facts.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = facts.join(firsts, "digest").where(F.col("page_id") != F.col("refers_to")).select("page_id", "refers_to").distinct()
+    revisits = facts.join(firsts, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).select(
+        F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "refers_to").distinct()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name, offset = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0
@@ -86,16 +88,18 @@ def write_archives(pages: DataFrame) -> DataFrame:
             for batch in batches:
                 rows = []
                 for row in batch.itertuples():
-                    refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
-                    digest = hashlib.sha256(row.payload).hexdigest()
-                    data = gzip.compress(_record(row.page_id, row.url, row.payload, digest, refers_to), compresslevel=4, mtime=0)
+                    page_id, refers_to = (None if i is None else int(i) for i in (row.page_id, row.refers_to))
+                    data = gzip.compress(_record(page_id, row.url, row.payload, row.digest, refers_to), compresslevel=4, mtime=0)
                     out.write(data)
-                    rows.append((url_key(row.url, row.page_id), name, offset, len(data)))
+                    rows.append((url_key(row.url, page_id, row.digest), name, offset, len(data)))
                     offset += len(data)
                 if rows:
                     yield pd.DataFrame(rows, columns=["key", "file", "offset", "length"]).astype({"key": object, "file": object})
 
-    return pages.join(revisits, "page_id", "left").mapInPandas(write, "key string, file string, offset long, length long").checkpoint()
+    # Ids travel as text: pandas would turn them into fractions where some are NULL.
+    found = pages.join(revisits, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest")), "left").select(
+        F.col("page_id").cast("string").alias("page_id"), "url", "payload", "digest", F.col("refers_to").cast("string").alias("refers_to"))
+    return found.mapInPandas(write, "key string, file string, offset long, length long").checkpoint()
 
 
 def write_index(captures: DataFrame) -> DataFrame:
@@ -105,14 +109,23 @@ def write_index(captures: DataFrame) -> DataFrame:
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name, offset = f"{folder}/{uuid.uuid4().hex}.idx", 0
+        waiting: list[list] = []
         with new_file(name) as out:
+
+            def put(lines: list[list]) -> pd.DataFrame:
+                nonlocal offset
+                data = zlib.compress(json.dumps(lines).encode())
+                out.write(data)
+                offset += len(data)
+                return pd.DataFrame({"first_key": [lines[0][0]], "file": [name], "offset": [offset - len(data)], "length": [len(data)]})
+
             for batch in batches:
-                for i in range(0, len(batch), block_lines):
-                    lines = batch.iloc[i : i + block_lines]
-                    data = zlib.compress(json.dumps(lines.to_numpy().tolist()).encode())
-                    out.write(data)
-                    yield pd.DataFrame({"first_key": [lines["key"].iloc[0]], "file": [name], "offset": [offset], "length": [len(data)]})
-                    offset += len(data)
+                waiting += batch.to_numpy().tolist()
+                while len(waiting) >= block_lines:
+                    yield put(waiting[:block_lines])
+                    del waiting[:block_lines]
+            if waiting:
+                yield put(waiting)
 
     return captures.repartitionByRange("key").sortWithinPartitions("key").mapInPandas(
         write, "first_key string, file string, offset long, length long").checkpoint()
@@ -152,7 +165,7 @@ def look_up(keys: DataFrame, directory: DataFrame) -> DataFrame:
                 if at < len(names) and names[at] == key:
                     fields, payload = parse_record(gzip.decompress(part(*lines[at][1:])))
                     revisit = fields["WARC-Type"] == "revisit"
-                    found.append((int(fields["Page-ID"]), int(fields["Payload-Length"]) if revisit else len(payload),
+                    found.append((int(fields["Page-ID"]) if fields["Page-ID"] else None, int(fields["Payload-Length"]) if revisit else len(payload),
                                   fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),
                                   fields["WARC-Type"], int(fields["Refers-To-Page"]) if revisit else None))
             if found:

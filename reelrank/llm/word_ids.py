@@ -19,7 +19,7 @@ from reelrank.llm.files import arrow_slices, new_folder, read_file, write_file
 #: Distinct words whose ids a task keeps.
 MAX_WORDS = 400_000
 #: Distinct words that a task counts before it hands them on.
-MAX_COUNTED = 150_000
+MAX_COUNTED = 400_000
 #: Those it keeps where a stored table has them all.
 FEW_WORDS = 100_000
 #: Most words in a table that every task loads; about 40 bytes each, twice that while loading.
@@ -27,7 +27,10 @@ MAX_STORED = 1_000_000
 
 
 class WordIds:
-    """Asks ``encode`` for the ids of each word that ``split`` finds, once."""
+    """Asks ``encode`` for the ids of each word that ``split`` finds, once.
+
+    ``encode`` returns all ids of a list of words in a row, and the number of ids of each.
+    """
 
     def __init__(self, split: Callable, encode: Callable, most: int = MAX_WORDS):
         self.split, self.encode_new, self.most = split, encode, most
@@ -51,10 +54,8 @@ class WordIds:
             self._forget()
         new = list(set(words) - self.number.keys())
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        encoded = self.encode_new(new)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.int64, int(lengths.sum())))
-        self.lengths = np.append(self.lengths, lengths)
+        ids, lengths = self.encode_new(new)
+        self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, lengths)
         at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         lengths, ends = self.lengths[at], np.cumsum(self.lengths[at])
         begins = (np.cumsum(self.lengths) - self.lengths)[at]
@@ -86,10 +87,6 @@ def count_words(docs: DataFrame, split: Callable[[str | None], list[str]]) -> Da
     return docs.select("text", learn.alias("learn")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _key(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.encode())
-
-
 class StoredWords:
     """An array for each of the most frequent words, in files that tasks load once per process."""
 
@@ -107,7 +104,7 @@ class StoredWords:
 
         def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                keys = np.fromiter(map(_key, batch["word"]), np.uint64, len(batch))
+                keys = np.fromiter(map(xxhash.xxh64_intdigest, batch["word"]), np.uint64, len(batch))
                 out = io.BytesIO()
                 np.savez(out, keys=keys, lengths=batch["values"].str.len().to_numpy(np.uint16), values=np.concatenate(batch["values"]).astype(kind))
                 name = f"{folder}/{keys[0]}-{len(keys)}.npz"
@@ -132,9 +129,29 @@ class StoredWords:
             self.loaded[self.folder] = keys[order], begins[order], lengths[order], values
         return self.loaded[self.folder]
 
-    def find(self, words: list[str]) -> list[np.ndarray | None]:
+    def ids_of(self, words: list, encode: Callable[[list], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+        """All values of ``words`` in a row, and how many each has; ``encode`` finds those of words not stored."""
+        keys, begins, lengths, values = self.table()
+        wanted = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            same = keys[at] == wanted
+            sizes, first = np.where(same, lengths[at], 0).astype(np.int64), begins[at].astype(np.int64)
+        else:
+            same, sizes, first = np.zeros(len(words), bool), np.zeros(len(words), np.int64), 0
+        ends = np.cumsum(sizes)
+        found = values[np.repeat(first - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        absent = np.flatnonzero(~same)
+        if len(absent):
+            others = encode([words[i] for i in absent])
+            more = np.fromiter(map(len, others), np.int64, len(others))
+            found = np.insert(found.astype(np.int64), np.repeat((ends - sizes)[absent], more), list(chain.from_iterable(others)))
+            sizes[absent] = more
+        return found, sizes
+
+    def find(self, words: list[str] | list[bytes]) -> list[np.ndarray | None]:
         keys, begins, lengths, values = self.table()
-        wanted = np.fromiter(map(_key, words), np.uint64, len(words))
+        wanted = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
         at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
         if not len(keys):
             return [None] * len(words)
