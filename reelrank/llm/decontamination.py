@@ -8,8 +8,8 @@ passage, are intersected with the moved positions of the next rarest, and so on
 until none are left. All that a passage needs is in one row, so nothing is
 shuffled and no popular term or passage gathers in one task.
 
-Besides exact phrases there are proximity matches: each term stands at most
-``slop`` words from its place in the passage.
+Besides exact phrases there are proximity matches: from some start, each term
+stands at most ``slop`` words from its place in the passage.
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters;
 ASCII letters are lower-cased. An item with fewer than ``window`` words is one
@@ -80,9 +80,13 @@ def build_index(docs: DataFrame, id: str = "doc_id", text: str = "text", gap: in
 
 
 def phrase_starts(postings: list[np.ndarray], slop: int = 0) -> np.ndarray:
-    """Positions at which a passage starts; ``postings`` holds those of each of its terms."""
+    """Positions at which a passage starts; ``postings`` holds those of each of its terms.
+
+    With ``slop``, those from which every term stands at most so far from its place.
+    """
     rarest_first = sorted(range(len(postings)), key=lambda k: len(postings[k]))
-    starts = postings[rarest_first[0]] - rarest_first[0]
+    first = postings[rarest_first[0]] - rarest_first[0]
+    starts = np.unique(first[:, None] + np.arange(-slop, slop + 1)) if slop else first
     for k in rarest_first[1:]:
         if not len(starts):
             break

@@ -93,3 +93,14 @@ def test_benchmark_passages(spark):
         (7, 6, 6, ["9"], ["9"]), (7, 6, 6, ["9"], ["9"])]
     assert decontamination.find_contamination(docs.limit(0), benchmark).count() == 0
     assert decontamination.find_contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
+
+
+def test_nearby_terms_equal_brute_force():
+    rng = random.Random(4)
+    for _ in range(300):
+        text = [rng.randrange(5) for _ in range(rng.randint(3, 40))]
+        passage = [rng.randrange(5) for _ in range(3)]
+        postings = [decontamination.np.array([i for i, w in enumerate(text) if w == term], int) for term in passage]
+        if all(map(len, postings)):
+            fits = [s for s in range(-5, len(text) + 5) if all(any(abs(p - s - k) <= 1 for p in found) for k, found in enumerate(postings))]
+            assert decontamination.phrase_starts(postings, 1).tolist() == fits
