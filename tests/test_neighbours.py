@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import DEFAULT_WEIGHTS, Weights
-from reelrank.operators import content_search
+from reelrank.operators import angle_search, content_search
 from reelrank.operators import neighbours as nb
 from reelrank.operators.catalogue import film_features
 from reelrank.plans import jobs
@@ -124,3 +124,14 @@ def test_films_find_others_of_their_scope(spark):
     found = nb.top_k(nb.score_pairs(content_search.candidates(halves), films))
     parts = [nb.neighbours(films.where(f"film_id % 2 = {r}"), "content") for r in (0, 1)]
     assert rows_of_spark(found) == rows_of_spark(parts[0].unionByName(parts[1]))
+
+
+def test_literal_search_scores_few_pairs_of_a_large_catalogue(spark):
+    """Made-up films without a common cast member: what a film is compared with hardly grows."""
+    films = spark.range(1, 6001).select(
+        F.col("id").alias("film_id"), F.concat(F.lit("Kind "), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(12))).alias("category"),
+        F.array(F.concat(F.lit("Star "), "id")).alias("actors"), (F.pmod(F.xxhash64("id", F.lit(2)), F.lit(4)) + 0.99).cast("double").alias("price"),
+        (F.pmod(F.xxhash64("id", F.lit(3)), F.lit(140)) + 46).cast("double").alias("length")).cache()
+    pairs = angle_search.scored_pairs(films).cache()
+    assert pairs.select("film_id").distinct().count() == 6000
+    assert pairs.count() < 100 * 6000
