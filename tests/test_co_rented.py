@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from reelrank.operators import co_rented
 from reelrank.operators.co_rented import co_rented_films
 from reelrank.operators.rentals import rentals_with_films
 from reelrank.plans import jobs
@@ -39,3 +40,12 @@ def test_shop_with_its_house_account(spark, sf01):
     rows = [tuple(r) for r in rented.select("film_id", "customer_id").distinct().collect()]
     assert rows_of_spark(jobs.co_rented_films(spark, sf01)) == every_pair(rows)
     assert rows_of_spark(co_rented_films(rented, heavy=100)) == every_pair(rows)
+
+
+def test_films_looked_through_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(co_rented, "PART", 100)
+    monkeypatch.setattr(co_rented, "BLOCKS", 3)
+    rng = random.Random(3)
+    rows = sorted({(rng.randrange(50), rng.randrange(20)) for _ in range(300)} | {(f, 99) for f in range(50)})
+    rentals = spark.createDataFrame(rows, "film_id long, customer_id long")
+    assert rows_of_spark(co_rented_films(rentals, heavy=30)) == every_pair(rows)
