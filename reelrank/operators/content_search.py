@@ -15,18 +15,27 @@ so a third of the catalogue with one large cast makes one list and not one for e
 
 The category outweighs all else under the default weights, so a film looks for others in
 its category. Only films whose category is NULL or has too few others look everywhere.
+
+Pairs are scored where they are found. In a short list that is the whole score. In a long one it
+is the score of sharing just the list's cast members, which is the whole score for the best ``k``
+by the reasoning above, and at most that for others. So a pair counts with its greatest score.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ordering import best
-from reelrank.functions.scores import DEFAULT_WEIGHTS, Weights, ratio_score, safe_ratio
+from reelrank.functions.scores import DEFAULT_WEIGHTS, Weights, blend, content_terms, ratio_score, safe_ratio, side
+from reelrank.operators.catalogue import name_index
 
 #: Films of a list that are all candidates for each other.
 SHORT = 50
+#: Pairs of films in short lists that one task scores, about.
+PAIRS_IN_TASK = 500_000
 LIST = ["scope", "grp", "shared"]
 
 
@@ -45,8 +54,33 @@ def with_reach(films: DataFrame, k: int, weights: Weights) -> DataFrame:
     return films.join(sizes, ["scope", "category"], "left").withColumn("wide", ~enough).drop("_size")
 
 
+def _with_numbered_cast(films: DataFrame) -> DataFrame:
+    """``films`` with ``cast``: numbers in place of names, which are shorter to name lists by."""
+    members = films.select("scope", "film_id", F.explode("actors").alias("name"))
+    casts = members.join(name_index(members.select("name")), "name").groupBy("scope", "film_id").agg(
+        F.sort_array(F.collect_list("position")).alias("cast"))
+    return films.drop("actors").join(casts, ["scope", "film_id"], "left").withColumn(
+        "cast", F.coalesce("cast", F.array().cast("array<bigint>")))
+
+
+def _all_pairs(lists: DataFrame, pairs: int, weights: Weights) -> DataFrame:
+    """``film_id, other_film_id, relevance``: each asking film with all offered ones of its lists.
+
+    Short lists give many more ``pairs`` than they have rows, so these set the number of tasks.
+    """
+    dealt = lists.repartition(math.ceil(pairs / PAIRS_IN_TASK) or 1, *LIST)
+
+    def films(flag: str, prefix: str) -> DataFrame:
+        return dealt.where(flag).select(*LIST, F.col("film_id").alias(f"{prefix}film_id"), F.col("category").alias(f"{prefix}category"),
+                                        F.col("actors").alias(f"{prefix}actors"), F.col("p").alias(f"{prefix}price"), F.col("l").alias(f"{prefix}length"))
+
+    return films("asks", "x_").join(films("offers", "y_"), LIST).where("x_film_id != y_film_id").select(
+        "scope", F.col("x_film_id").alias("film_id"), F.col("y_film_id").alias("other_film_id"),
+        blend(content_terms(side("x_"), side("y_")), weights).alias("relevance"))
+
+
 def _closest(lists: DataFrame, m: int, weights: Weights) -> DataFrame:
-    """``film_id, other_film_id``: for each asking film the best ``m`` offered ones of each list.
+    """``film_id, other_film_id, relevance``: for each asking film the best ``m`` offered ones of each list.
 
     A list falls into kinds of equal cast size and price. In a kind, the score depends on
     the length only, so the next ``m`` longer and shorter films are enough.
@@ -78,11 +112,13 @@ def _closest(lists: DataFrame, m: int, weights: Weights) -> DataFrame:
         F.when(F.col("l") > 0, near).otherwise(next_places("any", F.lit(0)))).alias("_at")).select(*kind, "size", "p", "l", "_at.*").join(
         placed, [*kind, "side", "place"])
     cast = safe_ratio(F.size("shared").cast("double"), F.sqrt(F.col("size").cast("double") * F.col("o_size")))
-    score = (F.lit(weights.actors) * cast + F.lit(weights.price) * ratio_score(F.col("p"), F.col("o_p"))
-             + F.lit(weights.length) * ratio_score(F.col("l"), F.col("o_l")))
+    score = blend({
+        "category_score": F.when(F.col("grp") == "*", 0.0).otherwise(1.0), "actor_score": cast,
+        "price_score": ratio_score(F.col("p"), F.col("o_p")), "length_score": ratio_score(F.col("l"), F.col("o_l"))}, weights)
     point = [*LIST, "size", "p", "l"]
-    tops = best(pairs.withColumn("score", score), point, "score", "other", m).select(*point, "other")
-    return lists.where("asks").join(tops, point).select("scope", "film_id", F.col("other").alias("other_film_id"))
+    tops = best(pairs.withColumn("relevance", score), point, "relevance", "other", m).select(*point, "other", "relevance")
+    return lists.where("asks").join(tops, point).where("film_id != other").select(
+        "scope", "film_id", F.col("other").alias("other_film_id"), "relevance")
 
 
 def _named_by_all_in_common(lists: DataFrame) -> DataFrame:
@@ -93,35 +129,37 @@ def _named_by_all_in_common(lists: DataFrame) -> DataFrame:
     return lists.join(common, LIST).withColumn("shared", F.col("common")).drop("common").dropDuplicates(["film_id", *LIST])
 
 
-def candidates(films: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS, short: int = SHORT,
-               most_shared: int | None = None) -> DataFrame:
-    """``film_id, other_film_id`` pairs with the best ``k`` others of every film.
+def scored_pairs(films: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS, short: int = SHORT,
+                 most_shared: int | None = None) -> DataFrame:
+    """``film_id, other_film_id, relevance`` pairs with the best ``k`` others of every film.
 
     ``films`` has features, and optionally ``asks`` (films that look for others), ``offers``
     (films that may be found), and ``scope``: films find only others of the same scope, which
     is then the first column of the result. With ``most_shared``, lists are divided by so many
-    cast members only, and a few of the best can be missed.
+    cast members only; a few of the best can then be missed or score too little.
     """
     scoped = "scope" in films.columns
     films = _with_flags(films) if "wide" in films.columns else with_reach(films, k, weights)
-    films = films.where("asks or offers").select(
+    films = _with_numbered_cast(films.where("asks or offers").select(
         "scope", "film_id", "asks", "offers", "wide", "category", F.coalesce("price", F.lit(0.0)).alias("p"),
-        F.coalesce("length", F.lit(0.0)).alias("l"), F.size("actors").alias("size"), F.col("actors").alias("cast"))
+        F.coalesce("length", F.lit(0.0)).alias("l"), "actors")).withColumn("size", F.size("cast")).withColumn("actors", F.col("cast")).checkpoint()
     lists = films.where(F.col("category").isNotNull()).withColumn("grp", F.concat(F.lit("c:"), "category"))
     if not films.where("asks and wide").isEmpty():
         lists = lists.unionByName(films.withColumn("grp", F.lit("*")).withColumn("asks", F.expr("asks and wide")))
-    lists = lists.drop("category", "wide").withColumn("shared", F.array().cast("array<string>"))
+    lists = lists.drop("wide").withColumn("shared", F.array().cast("array<bigint>"))
 
-    found = films.select("scope", "film_id", F.col("film_id").alias("other_film_id")).limit(0)
+    found = films.select("scope", "film_id", F.col("film_id").alias("other_film_id"), F.lit(0.0).alias("relevance")).limit(0)
     level = 0
     while True:
         sizes = lists.groupBy(*LIST).agg(
             F.count(F.lit(1)).alias("members"), F.count_if("offers").alias("offered"), F.bool_or("asks").alias("asked"))
         lists = lists.join(sizes.where("asked and offered > 0").drop("asked"), LIST).checkpoint()
         few, many = lists.where(F.col("offered") <= short), lists.where(F.col("offered") > short)
-        found = found.unionByName(few.where("asks").select(*LIST, "film_id").join(
-            few.where("offers").select(*LIST, F.col("film_id").alias("other_film_id")), LIST).drop("grp", "shared"))
-        if many.isEmpty():
+        pairs, left = lists.agg(F.sum(F.when(F.col("asks") & (F.col("offered") <= short), F.col("offered"))),
+                                F.count_if(F.col("offered") > short)).collect()[0]
+        if pairs:
+            found = found.unionByName(_all_pairs(few, pairs, weights))
+        if not left:
             break
         if level == 1:  # Whoever shares a member with a short list has been found.
             film = Window.partitionBy("film_id", "scope", "grp")
@@ -133,7 +171,16 @@ def candidates(films: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS,
             break
         longer = F.sort_array(F.concat("shared", F.array("more")))
         lists = many.drop("members", "offered").withColumn("more", F.explode(F.array_except("cast", "shared"))).withColumn(
-            "shared", longer).drop("more").dropDuplicates(["film_id", *LIST])
+            "shared", longer).drop("more")
+        if level > 0:  # Two members can be added in either order.
+            lists = lists.dropDuplicates(["film_id", *LIST])
         level += 1
-    found = found.where(F.col("film_id") != F.col("other_film_id"))
-    return (found if scoped else found.drop("scope")).distinct()
+    # Copies of a pair meet at its film, where its best are chosen too.
+    found = found.repartition("scope", "film_id") if scoped else found.drop("scope").repartition("film_id")
+    return found.groupBy(*found.columns[:-1]).agg(F.max("relevance").alias("relevance"))
+
+
+def candidates(films: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS, short: int = SHORT,
+               most_shared: int | None = None) -> DataFrame:
+    """The pairs of ``scored_pairs`` without their scores."""
+    return scored_pairs(films, k, weights, short, most_shared).drop("relevance")

@@ -58,8 +58,7 @@ def top_k(scored: DataFrame, k: int = 5) -> DataFrame:
 
 def content_neighbours(features: DataFrame, k: int = 5, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Each film's ``min(k, N-1)`` best other films under the content score."""
-    pairs = content_search.candidates(features.select(*FEATURE_COLUMNS), k, weights)
-    return top_k(score_pairs(pairs, features, "content", weights), k)
+    return top_k(content_search.scored_pairs(features.select(*FEATURE_COLUMNS), k, weights), k)
 
 
 def with_new_films(stored: DataFrame, features: DataFrame, new: DataFrame, k: int = 5,
@@ -75,14 +74,14 @@ def with_new_films(stored: DataFrame, features: DataFrame, new: DataFrame, k: in
         new.select("film_id").distinct().withColumn("new", F.lit(True)), "film_id", "left").withColumn("new", F.coalesce("new", F.lit(False)))
 
     def scored(**flags) -> DataFrame:
-        return score_pairs(content_search.candidates(marked.withColumns(flags), k, weights), features, "content", weights)
+        return content_search.scored_pairs(marked.withColumns(flags), k, weights)
 
     last = stored.where(F.col("rank") == k).select("film_id", F.col("relevance").alias("_last"))
     reached = scored(asks=~F.col("new"), offers=F.col("new")).join(last, "film_id", "left").where(
         F.col("_last").isNull() | (F.col("relevance") >= F.col("_last") - TIE)).drop("_last").checkpoint()
     before = stored.join(reached.select("film_id").distinct(), "film_id", "left_semi").select(
         "film_id", F.col("similar_film_id").alias("other_film_id"), "relevance")
-    changed = before.unionByName(reached).dropDuplicates(["film_id", "other_film_id"])
+    changed = before.unionByName(reached).groupBy("film_id", "other_film_id").agg(F.max("relevance").alias("relevance"))
     return top_k(changed.unionByName(scored(asks=F.col("new"), offers=F.lit(True))), k)
 
 

@@ -103,6 +103,26 @@ def test_lists_are_divided_without_losing_a_film(spark, weights):
     assert rows_of_spark(found) == rows_of_spark(nb.top_k(nb.score_pairs(everything, films, "content", weights)))
 
 
+@pytest.mark.parametrize("weights", [DEFAULT_WEIGHTS, Weights(0.3, 0.4, 0.2, 0.1)])
+def test_scores_of_the_best_are_whole_where_they_are_found(spark, weights):
+    films = made_up_films(spark)
+    found = nb.top_k(content_search.scored_pairs(films, 5, weights, short=4))
+    everything = films.select("film_id").crossJoin(films.select(F.col("film_id").alias("other_film_id")))
+    assert rows_of_spark(found) == rows_of_spark(nb.top_k(nb.score_pairs(everything, films, "content", weights)))
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    """2,000 made-up films in lists of fifty give 98,000 pairs, which no task meets alone."""
+    monkeypatch.setattr(content_search, "PAIRS_IN_TASK", 5_000)
+    lists = spark.range(2_000).select(
+        F.lit("").alias("scope"), F.lit("c:Drama").alias("grp"), F.array(F.col("id") % 40).alias("shared"), F.col("id").alias("film_id"),
+        F.lit("Drama").alias("category"), F.array(F.col("id") % 40).alias("actors"), F.lit(0.99).alias("p"), F.lit(90.0).alias("l"),
+        F.lit(True).alias("asks"), F.lit(True).alias("offers")).checkpoint()
+    pairs = content_search._all_pairs(lists, 100_000, DEFAULT_WEIGHTS)
+    tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 98_000 and max(tasks) < 25_000
+
+
 def test_literal_search_of_made_up_films(spark):
     films = made_up_films(spark)
     assert rows_of_spark(nb.neighbours(films, "as_written")) == rows_of_spark(brute_force(films, "as_written"))
